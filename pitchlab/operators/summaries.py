@@ -80,7 +80,6 @@ def batted_ball_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batte
         slg.alias("slg"),
         (obp + slg).alias("ops"),
         M.woba().alias("woba"),
-        C("is_total").alias("_is_total"),
     )
 
 
@@ -111,7 +110,6 @@ def swing_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter")) -
         M.pct(C("n_whiff_izone"), C("n_sw5_izone")).alias("izw_pct"),
         M.pct(C("n_k"), M.pa()).alias("k_pct"),
         M.pct(C("n_bb"), M.pa()).alias("bb_pct"),
-        C("is_total").alias("_is_total"),
     )
 
 
