@@ -86,6 +86,11 @@ def with_display_names(df: DataFrame, team_codes: DataFrame) -> DataFrame:
     )
 
 
+def enrich_scores(dated: DataFrame, take_model=None, swing_model=None) -> DataFrame:
+    """Model scores and decision value for dated, NaN-cleaned pitches."""
+    return with_decision_value(score_pitches(dated, take_model, swing_model))
+
+
 def enrich(current: DataFrame, team_codes: DataFrame, take_model=None, swing_model=None) -> DataFrame:
     """Enriched pitches: every current pitch with a parsed date, all its columns plus
     dates, at-bat key, model scores and decision value, display names and zones.
