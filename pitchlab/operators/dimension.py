@@ -20,9 +20,13 @@ def team_name_lookup(team_codes: DataFrame) -> DataFrame:
     return team_codes.select("team_code", "team_name").dropDuplicates(["team_code"])
 
 
-def with_team_name(df: DataFrame, lookup: DataFrame, code_col: str, name_col: str) -> DataFrame:
-    """Add ``name_col``: the team name whose code equals ``code_col`` exactly, else NULL."""
+def with_team_name(df: DataFrame, lookup: DataFrame, code_col: str, name_col: str, checked: bool = False) -> DataFrame:
+    """Add ``name_col``: the team name whose code equals ``code_col`` exactly, else NULL.
+
+    ``checked`` means the caller already passed ``lookup`` through :func:`sized_for_broadcast`.
+    """
     dim = lookup.select(F.col("team_code").alias(f"_{name_col}_code"), F.col("team_name").alias(name_col))
-    dim = sized_for_broadcast(dim)
+    if not checked:
+        dim = sized_for_broadcast(dim)
     joined = df.join(dim, df[code_col] == dim[f"_{name_col}_code"], "left")
     return joined.drop(f"_{name_col}_code")

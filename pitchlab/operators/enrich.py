@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import dates, labels, zones
 from pitchlab.operators.dedup import latest_by_key
-from pitchlab.operators.dimension import team_name_lookup, with_team_name
+from pitchlab.operators.dimension import sized_for_broadcast, team_name_lookup, with_team_name
 from pitchlab.operators.scoring import score_pitches, with_decision_value
 from pitchlab.schema import MEASUREMENT_COLUMNS
 
@@ -78,9 +78,9 @@ def with_at_bat_id(df: DataFrame) -> DataFrame:
 
 def with_display_names(df: DataFrame, team_codes: DataFrame) -> DataFrame:
     """Add ``team_name`` (batter's team), and 'Name (Team)' labels for batter and pitcher."""
-    lookup = team_name_lookup(team_codes)
-    out = with_team_name(df, lookup, "BatterTeam", "team_name")
-    out = with_team_name(out, lookup, "PitcherTeam", "pitcher_team_name")
+    lookup = sized_for_broadcast(team_name_lookup(team_codes))
+    out = with_team_name(df, lookup, "BatterTeam", "team_name", checked=True)
+    out = with_team_name(out, lookup, "PitcherTeam", "pitcher_team_name", checked=True)
     return out.withColumn("batter_full_name", labels.display_name(F.col("Batter"), F.col("team_name"))).withColumn(
         "pitcher_full_name", labels.display_name(F.col("Pitcher"), F.col("pitcher_team_name"))
     )
