@@ -16,8 +16,9 @@ def sized_for_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def team_name_lookup(team_codes: DataFrame) -> DataFrame:
-    """``team_code -> team_name``, one row per code, ready to join."""
-    return team_codes.select("team_code", "team_name").dropDuplicates(["team_code"])
+    """``team_code -> team_name``; the dimension holds each code once, so a left join
+    keeps one row per pitch."""
+    return team_codes.select("team_code", "team_name")
 
 
 def with_team_name(df: DataFrame, lookup: DataFrame, code_col: str, name_col: str, checked: bool = False) -> DataFrame:

@@ -91,16 +91,19 @@ def enrich_scores(dated: DataFrame, take_model=None, swing_model=None) -> DataFr
     return with_decision_value(score_pitches(dated, take_model, swing_model))
 
 
-def enrich(current: DataFrame, team_codes: DataFrame, take_model=None, swing_model=None) -> DataFrame:
+def enrich(current: DataFrame, team_codes: DataFrame | None, take_model=None, swing_model=None) -> DataFrame:
     """Enriched pitches: every current pitch with a parsed date, all its columns plus
-    dates, at-bat key, model scores and decision value, display names and zones.
+    dates, at-bat key, model scores and decision value, zones and, when ``team_codes``
+    is given, team and display names.
 
     NaN measurements are read as NULL. Rows whose Date does not parse are left out here
-    and reported by :func:`invalid_dates`.
+    and reported by :func:`invalid_dates`. Reports that print no names pass
+    ``team_codes=None`` and skip the lookups altogether.
     """
     df = nan_as_null(dated_pitches(current))
     df = with_at_bat_id(df)
     df = score_pitches(df, take_model, swing_model)
     df = with_decision_value(df)
-    df = with_display_names(df, team_codes)
+    if team_codes is not None:
+        df = with_display_names(df, team_codes)
     return with_zones(df)

@@ -11,12 +11,12 @@ from pitchlab.sources.tables import read_team_codes
 
 def batter_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported hitters with display labels, sorted by name."""
-    return drilldown.batter_list(roster_pitches(spark, data_dir))
+    return drilldown.batter_list(roster_pitches(spark, data_dir, names=True))
 
 
 def game_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hitter's games, newest first, labelled by date and opponent."""
-    return drilldown.game_list(roster_pitches(spark, data_dir))
+    return drilldown.game_list(roster_pitches(spark, data_dir, names=True))
 
 
 def at_bat_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,12 @@ def dated(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.dated_pitches(current(spark, data_dir))
 
 
-def enriched(spark: SparkSession, data_dir: str, take_model=None, swing_model=None) -> DataFrame:
-    """The enriched pitch table of all teams."""
-    return E.enrich(current(spark, data_dir), read_team_codes(spark, data_dir), take_model, swing_model)
+def enriched(spark: SparkSession, data_dir: str, names: bool = False, take_model=None, swing_model=None) -> DataFrame:
+    """The enriched pitch table of all teams; ``names`` adds team and display names."""
+    teams = read_team_codes(spark, data_dir) if names else None
+    return E.enrich(current(spark, data_dir), teams, take_model, swing_model)
 
 
-def roster_pitches(spark: SparkSession, data_dir: str, spec: Roster = HOME_ROSTER) -> DataFrame:
+def roster_pitches(spark: SparkSession, data_dir: str, spec: Roster = HOME_ROSTER, names: bool = False) -> DataFrame:
     """Enriched pitches of the reported team's hitters."""
-    return roster(enriched(spark, data_dir), spec)
+    return roster(enriched(spark, data_dir, names=names), spec)
