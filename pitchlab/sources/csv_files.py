@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlab.sources.tables import conform_pitch_columns
 
@@ -24,3 +25,19 @@ def read_pitch_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     return conform_pitch_columns(raw.replace("NaN", None))
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Export files (one per game) as lines: ``file_name, line_no, line``.
+
+    Each file is read whole and split into numbered lines, so
+    :func:`pitchlab.sources.exports.parse_export_lines` can bind every file by its own
+    header. A file is one game or session, a few hundred lines, so one row per file
+    stays small.
+    """
+    files = spark.read.text(path, wholetext=True)
+    pieces = files.select(F.col("_metadata.file_path").alias("file_name"), F.split("value", "\n", -1).alias("pieces"))
+    lines = pieces.select("file_name", F.size("pieces").alias("n"), F.posexplode("pieces").alias("pos", "line"))
+    # A final newline leaves one empty piece after it; it is not a line of the file.
+    trailing = (F.col("pos") == F.col("n") - 1) & (F.col("line") == "")
+    return lines.filter(~trailing).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
