@@ -101,16 +101,28 @@ def load_model(path: str):
             return pickle.load(fh)
 
 
-# Models loaded from a path, kept per Python worker process so each loads once.
+# Models loaded from a shipped file, kept per Python worker process so each loads once.
 _WORKER_MODELS: dict[str, object] = {}
 
 
+class ModelFile:
+    """A model file shipped to every node with ``SparkContext.addFile`` (any Hadoop path)."""
+
+    def __init__(self, spark_context, path: str):
+        spark_context.addFile(path)
+        self.name = os.path.basename(path.rstrip("/"))
+
+    def load(self):
+        from pyspark import SparkFiles
+
+        if self.name not in _WORKER_MODELS:
+            _WORKER_MODELS[self.name] = load_model(SparkFiles.get(self.name))
+        return _WORKER_MODELS[self.name]
+
+
 def _worker_model(source):
-    if isinstance(source, str | os.PathLike):
-        key = os.fspath(source)
-        if key not in _WORKER_MODELS:
-            _WORKER_MODELS[key] = load_model(key)
-        return _WORKER_MODELS[key]
+    if isinstance(source, ModelFile):
+        return source.load()
     return source.value  # a broadcast: deserialised once per worker and cached there
 
 
@@ -136,7 +148,8 @@ def model_score(df: DataFrame, model) -> Column:
     complete = features_complete(feats)
     if hasattr(model, "expression"):
         return F.when(complete, F.round(model.expression(feats), 3)).otherwise(F.lit(0.0))
-    source = model if isinstance(model, str | os.PathLike) else df.sparkSession.sparkContext.broadcast(model)
+    sc = df.sparkSession.sparkContext
+    source = ModelFile(sc, os.fspath(model)) if isinstance(model, str | os.PathLike) else sc.broadcast(model)
     clean = [F.when(~F.isnan(c), c) for c in feats.values()]
     return _predict_udf(source)(*clean)
 

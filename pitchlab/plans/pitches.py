@@ -126,3 +126,10 @@ def unknown_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).filter(C("team_code").isNotNull())
     known = sized_for_broadcast(read_team_codes(spark, data_dir).select("team_code"))
     return codes.join(known, "team_code", "left_anti").groupBy("team_code").agg(F.count(F.lit(1)).alias("pitches"))
+
+
+def decision_scores_from_model_files(spark: SparkSession, data_dir: str, take_model_path: str, swing_model_path: str) -> DataFrame:
+    """Score every dated pitch with trained take and swing regressors saved as files
+    (pickle or joblib) on shared storage; each Python worker loads each file once."""
+    df = with_decision_value(score_pitches(E.nan_as_null(dated(spark, data_dir)), take_model_path, swing_model_path))
+    return df.select("PitchUID", "take_dv", "swing_dv", "dv", "other_dv", "good_decision")
