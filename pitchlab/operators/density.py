@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlab.operators.dimension import sized_for_broadcast
+from pitchlab.session import storage_dir
 
 C = F.col
 
@@ -106,14 +107,18 @@ def _cells(n: int = GRID) -> tuple[np.ndarray, np.ndarray]:
 def location_density(df: DataFrame, group: list[str] = ("Batter",), rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Exact kernel density per ``group``: one row per (group, i, j) for groups with points."""
     group = list(group)
+    storage_dir(df.sparkSession)  # the group counts are checkpointed to shared storage
     pts = density_points(df, group)
     keys = [f"{p}_{k}" for k in group for p in ("_null", "_key")]
     keyed = pts.select(*_group_key_columns(group), "PitchUID", "u", "v")
 
     # Salt buckets per group from its point count: a hot group is split across tasks.
     # The salt hashes the pitch id, so a retried task rebuilds exactly the same buckets.
+    # One row per group, written once (the count check and the join then reuse it).
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = counts.select(*keys, F.greatest(F.lit(1), F.ceil(C("_n") / F.lit(rows_per_task))).cast("long").alias("_b"))
+    buckets = counts.select(
+        *keys, F.greatest(F.lit(1), F.ceil(C("_n") / F.lit(rows_per_task))).cast("long").alias("_b")
+    ).checkpoint()
     salted = keyed.join(sized_for_broadcast(buckets), keys, "inner").withColumn(
         "_salt", F.pmod(F.xxhash64("PitchUID"), C("_b"))
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,25 @@ def _out_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir or os.path.join(storage_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def write_concurrently(jobs: dict[str, Callable[[], None]], parallel: int = 4) -> None:
+    """Run independent write jobs from a few driver threads, so Spark schedules them side by
+    side; the first failure is raised once all have finished or failed."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(job) for job in jobs.values()]
+        for f in futures:
+            f.result()
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
     """Write each table under ``out_dir`` and return (table, Batter, rows) for all of them."""
+
+    def writer(df: DataFrame, path: str) -> Callable[[], None]:
+        return lambda: df.write.mode("overwrite").parquet(path)
+
+    write_concurrently({n: writer(df, os.path.join(out_dir, n)) for n, df in tables.items()}, parallel)
     index = None
-    for name, df in tables.items():
+    for name in tables:
         path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
         counts = spark.read.parquet(path).groupBy("Batter").agg(F.count(F.lit(1)).alias("rows"))
         counts = counts.select(F.lit(name).alias("table"), "Batter", "rows")
         index = counts if index is None else index.unionByName(counts)

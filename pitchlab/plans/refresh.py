@@ -25,7 +25,7 @@ from pitchlab.functions import labels
 from pitchlab.operators import drilldown, enrich as E, profiles as P, store, summaries as S
 from pitchlab.operators.dimension import team_name_lookup, with_team_name
 from pitchlab.operators.filters import PitchFilter, in_scope, roster
-from pitchlab.plans.pages import at_bat_report_tables, hitter_report_tables
+from pitchlab.plans.pages import at_bat_report_tables, hitter_report_tables, write_concurrently
 from pitchlab.session import storage_dir
 from pitchlab.settings import HOME_ROSTER, Roster
 from pitchlab.sources import exports
@@ -120,9 +120,14 @@ def daily_refresh(
     save(E.enrich(current, team_codes, take_model, swing_model), "enriched_pitches", partition_by="year")
     enriched = spark.read.parquet(path("enriched_pitches"))
 
-    # 5. reports
-    for name, df in report_tables(enriched, team_codes).items():
-        save(df, f"reports/{name}")
+    # 5. reports: independent jobs, submitted side by side
+    tables = report_tables(enriched, team_codes)
+
+    def report_writer(df: DataFrame, name: str):
+        return lambda: df.write.mode("overwrite").parquet(path(name))
+
+    write_concurrently({n: report_writer(df, f"reports/{n}") for n, df in tables.items()})
+    written.extend(f"reports/{n}" for n in tables)
 
     counts = [(name, spark.read.parquet(path(name)).count()) for name in written]
     return spark.createDataFrame(counts, "table string, rows long")

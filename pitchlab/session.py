@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions from runtime sizes; UTC keeps ExportTime stable.
+# The window-group-limit threshold is turned off because the latest-version dedup would
+# otherwise sort every map partition before the shuffle, to drop copies that almost never
+# share a map partition (a re-export comes in another file); results are the same.
 SESSION_DEFAULTS = {
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -47,3 +47,14 @@ def test_batches_in_any_split_give_the_same_table(spark, tmp_path):
     assert _state(spark, whole) == _state(spark, pieces)
     merged = upsert_latest(_rows(spark, specs[:20]), _rows(spark, specs[20:]))
     assert sorted((r.PitchUID, r.ExportTime.day) for r in merged.collect()) == [(s[0], s[2]) for s in _state(spark, whole)]
+
+
+def test_stable_games_merge_reads_only_named_days_and_agrees(spark, tmp_path):
+    specs = [(u, f"2025030{1 + u % 5}-T-1", 1 + u % 6, "Out") for u in range(25)]
+    later = [(u, f"2025030{1 + u % 5}-T-1", 9, "Single") for u in range(0, 25, 3)] + [(99, "20250309-T-1", 9, "Out")]
+    full, fast = str(tmp_path / "full"), str(tmp_path / "fast")
+    for path, stable in ((full, False), (fast, True)):
+        store.upsert(spark, path, _rows(spark, specs))
+        store.upsert(spark, path, _rows(spark, later), stable_games=stable)
+    assert _state(spark, full) == _state(spark, fast)
+    assert len(_state(spark, fast)) == 26
