@@ -43,3 +43,33 @@ def test_daily_refresh_merges_exports_and_rebuilds_reports(spark, sf_small, tmp_
     again = {r.table: r.rows for r in refresh.daily_refresh(spark, sf_small, root=root).collect()}
     assert again == summary
     _ = reports
+
+
+def _made_up_folder(spark, folder, dates):
+    """A tiny data folder; every name and value in it is made up for the test."""
+    from tests.rows import pitch_rows
+
+    pitch_rows(spark, [dict(Date=d, PAofInning=i + 1) for i, d in enumerate(dates)]).write.parquet(
+        os.path.join(folder, "pitch_log.parquet")
+    )
+    spark.createDataFrame([("T0", "Team Zero", "C"), ("T2", "Team Two", "C")], "team_code string, team_name string, conference string").write.parquet(
+        os.path.join(folder, "team_codes.parquet")
+    )
+    spark.createDataFrame([("e/20250301-X-1.csv", 1, "PitchUID,Date,BatterTeam"), ("e/20250301-X-1.csv", 2, "900,3/1/2025,T0")],
+                          "file_name string, line_no int, line string").write.parquet(os.path.join(folder, "export_lines.parquet"))
+
+
+def test_strict_refresh_stops_on_bad_dates_and_lenient_refresh_quarantines_them(spark, tmp_path):
+    import pytest
+
+    data = str(tmp_path / "data")
+    _made_up_folder(spark, data, ["3/1/2025", "2/30/2025", "TBD"])
+    with pytest.raises(ValueError):
+        refresh.daily_refresh(spark, data, root=str(tmp_path / "strict"), strict=True)
+    assert not os.path.exists(str(tmp_path / "strict" / "enriched_pitches"))
+    root = str(tmp_path / "lenient")
+    summary = {r.table: r.rows for r in refresh.daily_refresh(spark, data, root=root).collect()}
+    assert summary["quarantine/invalid_dates"] == 2
+    assert summary["current_pitches"] == 4 and summary["enriched_pitches"] == 2
+    quarantined = {r.Date for r in spark.read.parquet(os.path.join(root, "quarantine/invalid_dates")).collect()}
+    assert quarantined == {"2/30/2025", "TBD"}
