@@ -110,7 +110,9 @@ def location_density(df: DataFrame, group: list[str] = ("Batter",), rows_per_tas
     storage_dir(df.sparkSession)  # the group counts are checkpointed to shared storage
     pts = density_points(df, group)
     keys = [f"{p}_{k}" for k in group for p in ("_null", "_key")]
-    keyed = pts.select(*_group_key_columns(group), "PitchUID", "u", "v")
+    # The narrow point set is written once: the group counts and the grids both read it,
+    # so the pitch log is deduplicated once per run.
+    keyed = pts.select(*_group_key_columns(group), "PitchUID", "u", "v").checkpoint()
 
     # Salt buckets per group from its point count: a hot group is split across tasks.
     # The salt hashes the pitch id, so a retried task rebuilds exactly the same buckets.
@@ -165,19 +167,19 @@ def approx_location_density(df: DataFrame, group: list[str] = ("Batter",), fine:
 
     ku, tu = split(C("u"), u0, hu)
     kv, tv = split(C("v"), v0, hv)
+    # Each point spreads its unit weight over four fine nodes; one corner also carries the
+    # point itself (n = 1), so the group's point count travels with the bins.
     corners = F.array(
-        F.struct(ku.alias("a"), kv.alias("b"), ((1 - tu) * (1 - tv)).alias("w")),
-        F.struct((ku + 1).alias("a"), kv.alias("b"), (tu * (1 - tv)).alias("w")),
-        F.struct(ku.alias("a"), (kv + 1).alias("b"), ((1 - tu) * tv).alias("w")),
-        F.struct((ku + 1).alias("a"), (kv + 1).alias("b"), (tu * tv).alias("w")),
+        F.struct(ku.alias("a"), kv.alias("b"), ((1 - tu) * (1 - tv)).alias("w"), F.lit(1).alias("n")),
+        F.struct((ku + 1).alias("a"), kv.alias("b"), (tu * (1 - tv)).alias("w"), F.lit(0).alias("n")),
+        F.struct(ku.alias("a"), (kv + 1).alias("b"), ((1 - tu) * tv).alias("w"), F.lit(0).alias("n")),
+        F.struct((ku + 1).alias("a"), (kv + 1).alias("b"), (tu * tv).alias("w"), F.lit(0).alias("n")),
     )
     binned = (
         pts.select(*keys, F.explode(corners).alias("c"))
         .groupBy(*keys, C("c.a").alias("a"), C("c.b").alias("b"))
-        .agg(F.sum("c.w").alias("w"))
+        .agg(F.sum("c.w").alias("w"), F.sum("c.n").alias("n"))
     )
-    n_points = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    binned = binned.join(n_points, keys, "inner")
 
     gu, gv = grid_nodes(*U_RANGE), grid_nodes(*V_RANGE)
     fu = u0 + hu * np.arange(cells + 1, dtype="float64")
@@ -191,7 +193,7 @@ def approx_location_density(df: DataFrame, group: list[str] = ("Batter",), fine:
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         w = np.zeros((cells + 1, cells + 1))
         np.add.at(w, (pdf["a"].to_numpy(), pdf["b"].to_numpy()), pdf["w"].to_numpy("float64"))
-        n = float(pdf["n"].iloc[0])
+        n = float(pdf["n"].sum())
         grid = kernel_u.T @ w @ kernel_v / (n * SIGMA * SIGMA)
         out = {k: [pdf[k].iloc[0]] * len(ci) for k in keys}
         out.update(i=ci, j=cj, density=grid.ravel())
