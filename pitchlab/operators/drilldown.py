@@ -45,40 +45,47 @@ def at_bat_list(roster: DataFrame) -> DataFrame:
     )
 
 
-def _single(values: Column) -> tuple[Column, Column]:
-    """(is the group's value unique?, that value) where NULL counts as a value."""
+def _bounds(values: Column) -> tuple[Column, Column]:
+    """Smallest and largest value of a group, where NULL counts as a value."""
     wrapped = F.struct(values.alias("v"))
-    return F.min(wrapped).eqNullSafe(F.max(wrapped)), F.min(wrapped)["v"]
+    return F.min(wrapped), F.max(wrapped)
 
 
 def at_bat_header(roster: DataFrame, team_codes: DataFrame) -> DataFrame:
     """Header lines per at-bat: opponent (judged over the hitter's whole day), pitcher
-    with hand, and inning, each with its 'Not Available' fallback."""
-    one_team, team = _single(C("PitcherTeam"))
-    days = roster.groupBy("Batter", "game_date").agg(one_team.alias("_one_team"), team.alias("_team"))
-    days = with_team_name(days, team_name_lookup(team_codes), "_team", "_team_name")
+    with hand, and inning, each with its 'Not Available' fallback.
 
-    one_pitcher, pitcher = _single(F.struct("Pitcher", "PitcherThrows"))
-    one_inning, inning = _single(C("Inning"))
+    One aggregation per at-bat carries the bounds of the day-level value too; a window
+    over those aggregated rows (a hitter's day is a handful of at-bats) then decides
+    whether the whole day faced one team, so the pitches are read and shuffled once.
+    """
+    team_lo, team_hi = _bounds(C("PitcherTeam"))
+    pitcher_lo, pitcher_hi = _bounds(F.struct("Pitcher", "PitcherThrows"))
+    inning_lo, inning_hi = _bounds(C("Inning"))
     at_bats = roster.groupBy("Batter", "game_date", "at_bat_id").agg(
-        one_pitcher.alias("_one_pitcher"), pitcher.alias("_pitcher"), one_inning.alias("_one_inning"), inning.alias("_inning")
+        team_lo.alias("_team_lo"), team_hi.alias("_team_hi"),
+        pitcher_lo.alias("_pitcher_lo"), pitcher_hi.alias("_pitcher_hi"),
+        inning_lo.alias("_inning_lo"), inning_hi.alias("_inning_hi"),
     )
-    joined = at_bats.join(
-        days.withColumnRenamed("Batter", "_d_batter").withColumnRenamed("game_date", "_d_date"),
-        C("Batter").eqNullSafe(C("_d_batter")) & (C("game_date") == C("_d_date")),
-        "left",
+    day = Window.partitionBy("Batter", "game_date")
+    at_bats = at_bats.withColumn("_day_lo", F.min("_team_lo").over(day)).withColumn("_day_hi", F.max("_team_hi").over(day))
+    named = with_team_name(
+        at_bats.withColumn("_team", C("_day_lo.v")), team_name_lookup(team_codes), "_team", "_team_name"
     )
-    return joined.select(
+    one_team = C("_day_lo").eqNullSafe(C("_day_hi"))
+    one_pitcher = C("_pitcher_lo").eqNullSafe(C("_pitcher_hi"))
+    one_inning = C("_inning_lo").eqNullSafe(C("_inning_hi"))
+    return named.select(
         "Batter",
         "game_date",
         "at_bat_id",
-        F.when(C("_one_team"), F.concat(F.lit("Opponent: "), labels.na(C("_team_name"))))
+        F.when(one_team, F.concat(F.lit("Opponent: "), labels.na(C("_team_name"))))
         .otherwise(F.lit("Pitcher Team: Not Available"))
         .alias("opponent"),
-        F.when(C("_one_pitcher"), labels.pitcher_hand_label(C("_pitcher.Pitcher"), C("_pitcher.PitcherThrows")))
+        F.when(one_pitcher, labels.pitcher_hand_label(C("_pitcher_lo.v.Pitcher"), C("_pitcher_lo.v.PitcherThrows")))
         .otherwise(F.lit("Pitcher: Not Available"))
         .alias("pitcher"),
-        F.when(C("_one_inning"), F.concat(F.lit("Inning: "), labels.na(C("_inning"))))
+        F.when(one_inning, F.concat(F.lit("Inning: "), labels.na(C("_inning_lo.v"))))
         .otherwise(F.lit("Inning: Not Available"))
         .alias("inning"),
     )

@@ -131,9 +131,10 @@ def zone_pitch_type_matrix(enriched: DataFrame) -> DataFrame:
 def plate_appearances(enriched: DataFrame) -> DataFrame:
     """One row per plate appearance (GameID, Inning, PAofInning, Batter) with its final pitch.
 
-    Two aggregations, both partial on the map side: first per pitch number within the
-    plate appearance (so a repeated final pitch number is seen as a tie), then per plate
-    appearance taking the highest pitch number.
+    Two aggregations over one shuffle: the pitches are clustered by plate appearance
+    once, then counted per pitch number (so a repeated final pitch number is seen as a
+    tie) and per plate appearance (taking the highest pitch number) inside each
+    partition. A plate appearance is a handful of pitches, so clustering by it is even.
     """
     key = ["GameID", "Inning", "PAofInning", "Batter"]
     last = F.struct(
@@ -141,7 +142,7 @@ def plate_appearances(enriched: DataFrame) -> DataFrame:
         labels.result_label(C("PitchCall"), C("PlayResult"), C("TaggedHitType"), C("KorBB")).alias("outcome"),
         C("Pitcher").alias("pitcher"),
     )
-    per_number = enriched.groupBy(*key, "PitchofPA").agg(
+    per_number = enriched.repartition(*key).groupBy(*key, "PitchofPA").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(last).alias("last"),
         F.max("at_bat_id").alias("at_bat_id"),
