@@ -64,7 +64,7 @@ def batted_ball_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batte
     g = grouped_counts(enriched, by + ["TaggedPitchType"], BATTED_BALL_COUNTS, total_keys=by)
     ab = F.when(C("is_total"), M.ab_including_sacrifices()).otherwise(M.ab_excluding_sacrifices())
     obp, slg = M.obp(), M.ratio(M.total_bases(), ab)
-    return g.select(
+    out = g.select(
         *by,
         F.when(C("is_total"), F.lit("Overall")).otherwise(C("TaggedPitchType")).alias("pitch_type"),
         C("pitches"),
@@ -80,7 +80,15 @@ def batted_ball_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batte
         slg.alias("slg"),
         (obp + slg).alias("ops"),
         M.woba().alias("woba"),
+        C("is_total").alias("_total"),
     )
+    return by_pitch_type_order(out, by)
+
+
+def by_pitch_type_order(table: DataFrame, by: list[str]) -> DataFrame:
+    """Within each hitter, pitch types by pitches seen (most first), the overall row last."""
+    keys = [F.asc_nulls_last(k) for k in by]
+    return table.orderBy(*keys, "_total", F.desc("pitches"), F.asc_nulls_last("pitch_type")).drop("_total")
 
 
 # ---- swing (plate-discipline) table --------------------------------------------------
@@ -95,7 +103,7 @@ def swing_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter")) -
     """Plate-discipline rates per hitter and pitch type, with an 'Overall' row per hitter."""
     by = list(by)
     g = grouped_counts(enriched, by + ["TaggedPitchType"], SWING_COUNTS, total_keys=by)
-    return g.select(
+    out = g.select(
         *by,
         F.when(C("is_total"), F.lit("Overall")).otherwise(C("TaggedPitchType")).alias("pitch_type"),
         C("pitches"),
@@ -110,7 +118,9 @@ def swing_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter")) -
         M.pct(C("n_whiff_izone"), C("n_sw5_izone")).alias("izw_pct"),
         M.pct(C("n_k"), M.pa()).alias("k_pct"),
         M.pct(C("n_bb"), M.pa()).alias("bb_pct"),
+        C("is_total").alias("_total"),
     )
+    return by_pitch_type_order(out, by)
 
 
 # ---- location (attack-zone) table ----------------------------------------------------
@@ -131,7 +141,7 @@ def location_table(
     g = grouped_counts(enriched, by + ["attack_zone"], LOCATION_COUNTS)
     ab = M.ab_including_sacrifices()
     obp, slg = M.obp(), M.ratio(M.total_bases(), ab)
-    return g.select(
+    out = g.select(
         *by,
         C("attack_zone"),
         C("pitches"),
@@ -146,6 +156,7 @@ def location_table(
         M.woba().alias("woba"),
         M.dv_plus_by_zone(C("attack_zone"), baselines, DV_PLUS_DIRECT_ZONES).alias("dv_plus"),
     )
+    return out.orderBy(*[F.asc_nulls_last(k) for k in by], zone_order(C("attack_zone")))
 
 
 def zone_order(zone: Column) -> Column:
@@ -211,13 +222,16 @@ def leaderboard(scoped: DataFrame, by: list[str] = (), dv_baseline: float = DV_A
     g = grouped_counts(scoped, keys, LEADERBOARD_COUNTS, total_keys=by)
     if not by:
         g = with_keyless_total(g, keys, LEADERBOARD_COUNTS)
-    return g.select(
+    out = g.select(
         *by,
         F.when(C("is_total"), F.lit("Overall")).otherwise(C("Batter")).alias("Batter"),
         F.when(C("is_total"), F.lit("N/A")).otherwise(C("BatterSide")).alias("BatterSide"),
         C("is_total"),
         *leaderboard_rates(dv_baseline),
     )
+    # Group-key order with each overall row last; the board is not ranked.
+    keys = [F.asc_nulls_last(k) for k in by]
+    return out.orderBy(*keys, "is_total", F.asc_nulls_last("Batter"), F.asc_nulls_last("BatterSide"))
 
 
 def leaderboard_grades(board: DataFrame, thresholds=None) -> DataFrame:
