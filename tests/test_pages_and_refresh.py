@@ -5,8 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from pitchlab.plans import exports as export_jobs
-from pitchlab.plans import pages, pitches, refresh, reports
-from tests.test_streaming import _same
+from pitchlab.plans import pages, pitches, refresh
 
 
 def test_hitter_report_tables_agree_with_single_jobs(spark, sf_small, tmp_path):
@@ -42,7 +41,6 @@ def test_daily_refresh_merges_exports_and_rebuilds_reports(spark, sf_small, tmp_
     # a rerun over the same folder changes nothing
     again = {r.table: r.rows for r in refresh.daily_refresh(spark, sf_small, root=root).collect()}
     assert again == summary
-    _ = reports
 
 
 def _made_up_folder(spark, folder, dates):
