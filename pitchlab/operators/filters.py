@@ -85,6 +85,21 @@ class PitchFilter:
         return out.filter(F.col("game_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
 
 
+def drill(df: DataFrame, batter: str | None = None, game_date: str | None = None, at_bat_id: str | None = None) -> DataFrame:
+    """The at-bat page's drill-down: one hitter, then one game date (ISO), then one at-bat.
+
+    Each given level is an equality filter; Spark pushes the batter test into the scan.
+    """
+    cond = F.lit(True)
+    if batter is not None:
+        cond = cond & (F.col("Batter") == batter)
+    if game_date is not None:
+        cond = cond & (F.col("game_date") == F.to_date(F.lit(game_date)))
+    if at_bat_id is not None:
+        cond = cond & (F.col("at_bat_id") == at_bat_id)
+    return df.filter(cond)
+
+
 def within(df: DataFrame, x: str, y: str, xlim: tuple[float, float], ylim: tuple[float, float]) -> DataFrame:
     """Rows whose point lies in the viewport, edges included; missing points drop."""
     return df.filter(F.col(x).between(*xlim) & F.col(y).between(*ylim))

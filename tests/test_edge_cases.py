@@ -106,3 +106,20 @@ def test_two_opponents_on_a_date_and_two_pitchers_in_an_at_bat(spark):
 def test_display_rounding_follows_printf(spark, value, digits, expected):
     got = spark.createDataFrame([(value,)], "v double").select(rounding.fixed(F.col("v"), digits)).first()[0]
     assert got == expected and (got is None or str(got) != "-0.0")
+
+
+def test_drill_down_narrows_by_batter_date_and_at_bat(spark):
+    from pitchlab.operators.filters import drill
+
+    df = E.enrich(pitch_rows(spark, [
+        dict(Batter="A, A"), dict(Batter="A, A", PAofInning=2), dict(Batter="A, A", Date="3/2/2025"), dict(Batter="B, B"),
+    ]), None)
+    assert drill(df, "A, A").count() == 3
+    assert drill(df, "A, A", "2025-03-01").count() == 2
+    assert drill(df, "A, A", "2025-03-01", "2025-03-01_A, A_1_2").count() == 1
+
+
+def test_for_display_rounds_only_metric_columns(spark):
+    board = spark.createDataFrame([("X", 14.2857142, 0.61428571, 97.4499, 12.0)], "Batter string, whiff_pct double, woba double, dv_plus double, p double")
+    row = rounding.for_display(board).first()
+    assert (row.Batter, row.whiff_pct, row.woba, row.dv_plus, row.p) == ("X", 14.3, 0.614, 97.0, 12.0)
