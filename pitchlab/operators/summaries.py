@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import metrics as M
 from pitchlab.schema import ATTACK_ZONES, DV_AVERAGE, DV_PLUS_DIRECT_ZONES, ZONE_DV_BASELINES
+from pitchlab.settings import DEFAULT_GRADES, GradeThresholds
 
 C = F.col
 
@@ -234,11 +235,9 @@ def leaderboard(scoped: DataFrame, by: list[str] = (), dv_baseline: float = DV_A
     return out.orderBy(*keys, "is_total", F.asc_nulls_last("Batter"), F.asc_nulls_last("BatterSide"))
 
 
-def leaderboard_grades(board: DataFrame, thresholds=None) -> DataFrame:
+def leaderboard_grades(board: DataFrame, thresholds: GradeThresholds | None = None) -> DataFrame:
     """Good/bad grades of leaderboard cells, after the display rounding
     (half away from zero: percentages to 1 place, wOBA to 3)."""
-    from pitchlab.settings import DEFAULT_GRADES
-
     t = thresholds or DEFAULT_GRADES
     return board.select(
         "Batter",
