@@ -1,6 +1,7 @@
 """Location density: exact against reference SQL and a brute-force sum; approximation within 1%."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pitchlab.operators import density
 from pitchlab.plans import density as density_jobs
 from pitchlab.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows
+from tests.conftest import data_root
 
 
 def _points(spark, rows):
@@ -51,11 +53,15 @@ def test_batter_without_points_has_no_rows(spark):
     assert {r.Batter for r in density.location_density(df).select("Batter").distinct().collect()} == {"B"}
 
 
-def test_exact_matches_reference_sql(spark, sf_small):
-    assert_same_rows(density_jobs.location_density(spark, sf_small), reference_sql("location_density"), sf_small)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_exact_matches_reference_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same_rows(density_jobs.location_density(spark, data_dir), reference_sql("location_density"), data_dir)
 
 
-def test_approximation_within_one_percent_of_peak(spark, sf_mid):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximation_within_one_percent_of_peak(spark, folder):
+    sf_mid = os.path.join(data_root(), folder)
     key = F.coalesce(F.col("Batter"), F.lit("<none>")).alias("Batter")
     exact = density_jobs.location_density(spark, sf_mid).select(key, "i", "j", F.col("density").alias("exact"))
     approx = density_jobs.approx_location_density(spark, sf_mid).select(key, "i", "j", F.col("density").alias("approx"))
