@@ -129,5 +129,13 @@ def daily_refresh(
     write_concurrently({n: report_writer(df, f"reports/{n}") for n, df in tables.items()})
     written.extend(f"reports/{n}" for n in tables)
 
-    counts = [(name, spark.read.parquet(path(name)).count()) for name in written]
-    return spark.createDataFrame(counts, "table string, rows long")
+    counts: dict[str, int] = {}
+
+    def counter(name: str):
+        def run() -> None:
+            counts[name] = spark.read.parquet(path(name)).count()
+
+        return run
+
+    write_concurrently({n: counter(n) for n in written})
+    return spark.createDataFrame([(n, counts[n]) for n in written], "table string, rows long")
