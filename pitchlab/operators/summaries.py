@@ -182,8 +182,9 @@ LEADERBOARD_COLUMNS = [
 
 
 def leaderboard_rates(dv_baseline: float = DV_AVERAGE) -> list[Column]:
-    """Leaderboard metrics from counts. Batter rows and total rows define Whiff % and
-    IZ-Swing % over opposite swing sets, as the dashboard does."""
+    """Leaderboard metrics from counts. Batter rows and the total row define Whiff % and
+    IZ-Swing % over opposite swing sets (three-call swings on one, five-call on the other);
+    the board keeps those definitions so its totals read as they always have."""
     total = C("is_total")
     ab_sac = M.ab_including_sacrifices()
     return [
