@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from pitchlab.functions import dates, labels, zones
 from pitchlab.operators.dedup import latest_by_key
 from pitchlab.operators.dimension import sized_for_broadcast, team_name_lookup, with_team_name
-from pitchlab.operators.scoring import score_pitches, with_decision_value
-from pitchlab.schema import MEASUREMENT_COLUMNS
+from pitchlab.operators.scoring import (
+    ZoneRuleSwingModel,
+    ZoneRuleTakeModel,
+    model_score,
+    score_pitches,
+    with_decision_value,
+)
+from pitchlab.schema import MEASUREMENT_COLUMNS, TAKE_CALLS
 
 # Columns the enrichment adds to every pitch.
 ENRICHMENT_COLUMNS = [
@@ -67,7 +73,7 @@ def nan_as_null(df: DataFrame, cols: list[str] = MEASUREMENT_COLUMNS) -> DataFra
 
 def with_zones(df: DataFrame) -> DataFrame:
     x, z = F.col("PlateLocSide"), F.col("PlateLocHeight")
-    return df.withColumn("strike_zone", zones.strike_zone(x, z)).withColumn("attack_zone", zones.attack_zone(x, z))
+    return df.withColumns({"strike_zone": zones.strike_zone(x, z), "attack_zone": zones.attack_zone(x, z)})
 
 
 def with_at_bat_id(df: DataFrame) -> DataFrame:
@@ -101,9 +107,25 @@ def enrich(current: DataFrame, team_codes: DataFrame | None, take_model=None, sw
     ``team_codes=None`` and skip the lookups altogether.
     """
     df = nan_as_null(dated_pitches(current))
-    df = with_at_bat_id(df)
-    df = score_pitches(df, take_model, swing_model)
-    df = with_decision_value(df)
+    # One projection for all added columns: each DataFrame step costs a plan analysis,
+    # and the optimizer evaluates shared sub-expressions once either way.
+    x, z = F.col("PlateLocSide"), F.col("PlateLocHeight")
+    take = model_score(df, take_model or ZoneRuleTakeModel())
+    swing = model_score(df, swing_model or ZoneRuleSwingModel())
+    took = F.coalesce(F.col("PitchCall").isin(*TAKE_CALLS), F.lit(False))
+    dv = F.when(took, take).otherwise(swing)
+    other = F.when(took, swing).otherwise(take)
+    df = df.select(
+        "*",
+        labels.at_bat_id(F.col("game_date"), F.col("Batter"), F.col("Inning"), F.col("PAofInning")).alias("at_bat_id"),
+        take.alias("take_dv"),
+        swing.alias("swing_dv"),
+        dv.alias("dv"),
+        other.alias("other_dv"),
+        F.coalesce(dv > other, F.lit(False)).alias("good_decision"),
+        zones.strike_zone(x, z).alias("strike_zone"),
+        zones.attack_zone(x, z).alias("attack_zone"),
+    )
     if team_codes is not None:
         df = with_display_names(df, team_codes)
-    return with_zones(df)
+    return df

@@ -73,7 +73,7 @@ def game_logs(enriched: DataFrame) -> DataFrame:
 
 def decision_quality(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter")) -> DataFrame:
     """Share of good decisions and mean decision value per hitter and attack zone."""
-    complete = features_complete(feature_columns(enriched))
+    complete = features_complete(feature_columns())
     g = enriched.groupBy(*by, "attack_zone").agg(
         F.count(F.lit(1)).alias("pitches"),
         F.count_if(complete).alias("scored"),

@@ -29,8 +29,9 @@ from pyspark.sql import types as T
 from pitchlab.schema import MODEL_FEATURES, TAKE_CALLS
 
 
-def feature_columns(df: DataFrame) -> dict[str, Column]:
-    return {name: df[name].cast("double") for name in MODEL_FEATURES}
+def feature_columns(df: DataFrame | None = None) -> dict[str, Column]:
+    """The five model features as doubles (unresolved columns, so no plan analysis)."""
+    return {name: F.col(name).cast("double") for name in MODEL_FEATURES}
 
 
 def features_complete(feats: dict[str, Column]) -> Column:
@@ -157,7 +158,7 @@ def score_pitches(df: DataFrame, take_model=None, swing_model=None) -> DataFrame
     """Add ``take_dv`` and ``swing_dv`` for every row."""
     take_model = take_model or ZoneRuleTakeModel()
     swing_model = swing_model or ZoneRuleSwingModel()
-    return df.withColumn("take_dv", model_score(df, take_model)).withColumn("swing_dv", model_score(df, swing_model))
+    return df.withColumns({"take_dv": model_score(df, take_model), "swing_dv": model_score(df, swing_model)})
 
 
 def with_decision_value(df: DataFrame, take_calls: tuple[str, ...] = TAKE_CALLS) -> DataFrame:
@@ -167,8 +168,6 @@ def with_decision_value(df: DataFrame, take_calls: tuple[str, ...] = TAKE_CALLS)
     ``good_decision`` is dv > other_dv; a tie is false.
     """
     took = F.coalesce(F.col("PitchCall").isin(*take_calls), F.lit(False))
-    return (
-        df.withColumn("dv", F.when(took, F.col("take_dv")).otherwise(F.col("swing_dv")))
-        .withColumn("other_dv", F.when(took, F.col("swing_dv")).otherwise(F.col("take_dv")))
-        .withColumn("good_decision", F.coalesce(F.col("dv") > F.col("other_dv"), F.lit(False)))
-    )
+    dv = F.when(took, F.col("take_dv")).otherwise(F.col("swing_dv"))
+    other = F.when(took, F.col("swing_dv")).otherwise(F.col("take_dv"))
+    return df.withColumns({"dv": dv, "other_dv": other, "good_decision": F.coalesce(dv > other, F.lit(False))})
