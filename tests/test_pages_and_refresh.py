@@ -13,6 +13,14 @@ def test_hitter_report_tables_agree_with_single_jobs(spark, sf_small, tmp_path):
     index = pages.hitter_report(spark, sf_small, out_dir=out)
     tables = {r.table for r in index.select("table").distinct().collect()}
     assert tables == {"batted_ball_table", "swing_table", "location_table", "location_density", "spray_points", "pitch_locations"}
+    # each written table equals its operator over the preset slice of the roster
+    from pitchlab.operators import summaries
+    from pitchlab.plans.base import roster_pitches
+    from tests.test_streaming import _same
+
+    page_slice = pages.PitchFilter.dashboard().apply(roster_pitches(spark, sf_small))
+    for name, build in (("batted_ball_table", summaries.batted_ball_table), ("location_table", summaries.location_table)):
+        _same(spark.read.parquet(os.path.join(out, name)), build(page_slice))
     # with no filter the page's batted-ball table is the roster's
     unfiltered = pages.hitter_report(spark, sf_small, page_filter=pages.PitchFilter(), out_dir=str(tmp_path / "all"))
     assert unfiltered.filter("table = 'batted_ball_table'").agg(F.sum("rows")).first()[0] > 0
