@@ -25,9 +25,10 @@ WINDOW = 50
 GRAM = 20
 SLICE = 1 << 20
 BLOCK_BYTES = 4_000_000
-#: A key found in so many blocks sends each of its windows under a key of its own, so that the
-#: contexts of a very common phrase spread over all tasks.
-WIDESPREAD = 64
+#: A key found in more blocks sends each of its windows under a key of its own, so that the
+#: contexts of a very common phrase spread over all tasks. Fewer, at up to about 30 kB of
+#: contexts a block, fit in one task, and whole stretches are much less to send.
+WIDESPREAD = 2000
 LAST = np.iinfo(np.int64).max
 
 
