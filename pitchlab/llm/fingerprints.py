@@ -18,8 +18,8 @@ from pitchlab.llm.tables import read_table
 
 #: A line; long ones are cut at the first end of a sentence after 200 characters, or after 600.
 PARAGRAPH = r"[^\n]{1,200}[^.!?\n]{0,400}[.!?]*\n*|\n+"
-#: Cells of one table in three rows, and the digests per table that a comparison starts from.
-CELLS, ROW, LOAD = 24, 8, 10
+#: Cells of one table in three rows, and the digests per table to aim at.
+CELLS, ROW, LOAD = 12, 4, 5
 RETRIES = 16
 CELL = "struct<n:int,key:bigint,check:int>"
 
@@ -33,9 +33,10 @@ def _cell(n: Column, key: Column, check: Column) -> Column:
     return F.struct(n.alias("n"), key.alias("key"), check.alias("check")).cast(CELL)
 
 
-def _falls_into(key: Column, cell: Column) -> Column:
-    row = F.floor(cell / ROW).cast("int")
-    return F.pmod(F.hash(key, row), F.lit(ROW)) == cell % ROW
+def _cells_of(key: Column) -> Column:
+    """The three cells that a digest falls into, one in each row, as a bit mask."""
+    masks = F.array(*(F.lit(sum(1 << (row * ROW + at) for row, at in enumerate((n % ROW, n // ROW % ROW, n // ROW**2)))) for n in range(ROW**3)))
+    return masks[F.pmod(F.hash(key), F.lit(ROW**3))]
 
 
 def paragraphs(text: Column) -> Column:
@@ -45,22 +46,30 @@ def paragraphs(text: Column) -> Column:
 
 def _table(digests: Column) -> Column:
     """Cells of one table."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(CELLS - 1)),
-        lambda cell: F.aggregate(
-            F.filter(digests, lambda key: _falls_into(key, cell)),
-            _cell(F.lit(0), F.lit(0), F.lit(0)),
-            lambda s, key: _cell(s["n"] + 1, s["key"].bitwiseXOR(key), s["check"].bitwiseXOR(F.hash(key))),
+    placed = F.transform(digests, lambda key: F.struct(key.alias("key"), F.hash(key, F.lit(1)).alias("check"), _cells_of(key).alias("cells")))
+    return _with(
+        placed,
+        lambda keys: F.transform(
+            F.sequence(F.lit(0), F.lit(CELLS - 1)),
+            lambda cell: F.aggregate(
+                keys,
+                _cell(F.lit(0), F.lit(0), F.lit(0)),
+                lambda s, k: F.when(
+                    F.getbit(k["cells"], cell) == 1,
+                    _cell(s["n"] + 1, s["key"].bitwiseXOR(k["key"]), s["check"].bitwiseXOR(k["check"])),
+                ).otherwise(s),
+            ),
         ),
     )
 
 
+def _part(digests: Column, parts: Column, number: Column) -> Column:
+    return F.filter(digests, lambda key: F.pmod(key, parts) == number)
+
+
 def sketch(digests: Column, tables: Column) -> Column:
     """The fingerprint as an array of tables; each digest belongs to one of them."""
-    return F.transform(
-        F.sequence(F.lit(0), tables - 1),
-        lambda part: _with(F.filter(digests, lambda key: F.pmod(key, tables) == part), _table),
-    )
+    return F.transform(F.sequence(F.lit(0), tables - 1), lambda part: _table(_part(digests, tables, part)))
 
 
 def _subtracted(ours: Column, theirs: Column) -> Column:
@@ -74,11 +83,11 @@ def _subtracted(ours: Column, theirs: Column) -> Column:
 def _peeled(cells: Column) -> Column:
     """Number of digests read back from a subtracted table, or -1 if some remain."""
 
-    def removed(state: Column, single: Column) -> Column:
+    def removed(state: Column, single: Column, cells_of: Column) -> Column:
         cleared = F.transform(
             state["cells"],
             lambda cell, at: F.when(
-                _falls_into(single["key"], at),
+                F.getbit(cells_of, at) == 1,
                 _cell(
                     cell["n"] - single["n"],
                     cell["key"].bitwiseXOR(single["key"]),
@@ -89,11 +98,14 @@ def _peeled(cells: Column) -> Column:
         return F.struct(cleared.alias("cells"), (state["found"] + 1).alias("found"), F.lit(True).alias("open"))
 
     def step(state: Column, _: Column) -> Column:
-        singles = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.hash(c["key"])))
+        singles = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.hash(c["key"], F.lit(1))))
         ended = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("open"))
-        return F.when(
-            state["open"], _with(singles, lambda s: F.when(F.size(s) > 0, removed(state, F.get(s, F.lit(0)))).otherwise(ended))
-        ).otherwise(state)
+
+        def next_state(found: Column) -> Column:
+            single = F.get(found, F.lit(0))
+            return F.when(F.size(found) > 0, _with(_cells_of(single["key"]), lambda c: removed(state, single, c))).otherwise(ended)
+
+        return F.when(state["open"], _with(singles, next_state)).otherwise(state)
 
     kind = f"struct<cells:array<{CELL}>,found:int,open:boolean>"
     start = F.struct(cells.alias("cells"), F.lit(0).alias("found"), F.lit(True).alias("open")).cast(kind)
@@ -105,26 +117,41 @@ def _peeled(cells: Column) -> Column:
     )
 
 
-def differing(ours: Column, theirs: Column) -> Column:
-    """How many paragraphs only one of two documents has, read back from their subtracted fingerprints.
-
-    If a table holds too many to be read, both fingerprints are made again with twice the tables.
-    """
-    first = F.greatest(F.lit(1), F.ceil((F.size(ours) + F.size(theirs)) / (2 * LOAD))).cast("int")
+def _read_back(ours: Column, theirs: Column) -> Column:
+    """Number of digests that only one of two small sets has; doubles the tables while they cannot be read."""
 
     def attempt(tables: Column) -> Column:
-        counts = F.transform(
-            F.zip_with(sketch(ours, tables), sketch(theirs, tables), lambda a, b: _subtracted(a, b)), lambda cells: _peeled(cells)
-        )
+        # A digest's later bits choose the table, as its remainder has chosen the set.
+        def of(digests: Column, n: Column) -> Column:
+            return F.filter(digests, lambda key: F.pmod(F.shiftright(key, 32), tables) == n)
+
+        counts = F.transform(F.sequence(F.lit(0), tables - 1), lambda n: _peeled(_subtracted(_table(of(ours, n)), _table(of(theirs, n)))))
         return _with(
             counts,
             lambda c: F.when(F.exists(c, lambda n: n < 0), F.lit(-1)).otherwise(F.aggregate(c, F.lit(0), lambda s, n: s + n)),
         )
 
     return F.aggregate(
-        F.sequence(F.lit(0), F.lit(RETRIES)),
-        F.lit(-1),
-        lambda found, turn: F.when(found >= 0, found).otherwise(attempt((first * F.pow(F.lit(2), turn)).cast("int"))),
+        F.sequence(F.lit(1), F.lit(RETRIES)),
+        _peeled(_subtracted(_table(ours), _table(theirs))),
+        lambda found, turn: F.when(found >= 0, found).otherwise(attempt(F.pow(F.lit(2), turn).cast("int"))),
+    )
+
+
+def differing(ours: Column, theirs: Column) -> Column:
+    """How many paragraphs only one of two documents has, read back from their subtracted fingerprints.
+
+    Both fingerprints get a table for every ``LOAD`` paragraphs of the two documents. Where one
+    holds too many to be read, it is made again as twice as many.
+    """
+    tables = F.greatest(F.lit(1), F.ceil((F.size(ours) + F.size(theirs)) / LOAD)).cast("int")
+    return _with(
+        tables,
+        lambda count: F.aggregate(
+            F.transform(F.sequence(F.lit(0), count - 1), lambda n: _with(F.struct(_part(ours, count, n).alias("a"), _part(theirs, count, n).alias("b")), lambda p: _read_back(p["a"], p["b"]))),
+            F.lit(0),
+            lambda total, found: total + found,
+        ),
     )
 
 
