@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from pitchlab.functions import dates, labels, zones
 from pitchlab.operators.dedup import latest_by_key
 from pitchlab.operators.dimension import sized_for_broadcast, team_name_lookup, with_team_name
-from pitchlab.operators.scoring import (
-    ZoneRuleSwingModel,
-    ZoneRuleTakeModel,
-    model_score,
-    score_pitches,
-    with_decision_value,
-)
-from pitchlab.schema import MEASUREMENT_COLUMNS, TAKE_CALLS
+from pitchlab.operators.scoring import score_pitches, with_decision_value
+from pitchlab.schema import MEASUREMENT_COLUMNS
 
 # Columns the enrichment adds to every pitch.
 ENRICHMENT_COLUMNS = [
@@ -106,23 +100,14 @@ def enrich(current: DataFrame, team_codes: DataFrame | None, take_model=None, sw
     and reported by :func:`invalid_dates`. Reports that print no names pass
     ``team_codes=None`` and skip the lookups altogether.
     """
-    df = nan_as_null(dated_pitches(current))
-    # One projection for all added columns: each DataFrame step costs a plan analysis,
-    # and the optimizer evaluates shared sub-expressions once either way.
+    df = enrich_scores(nan_as_null(dated_pitches(current)), take_model, swing_model)
     x, z = F.col("PlateLocSide"), F.col("PlateLocHeight")
-    take = model_score(df, take_model or ZoneRuleTakeModel())
-    swing = model_score(df, swing_model or ZoneRuleSwingModel())
-    took = F.coalesce(F.col("PitchCall").isin(*TAKE_CALLS), F.lit(False))
-    dv = F.when(took, take).otherwise(swing)
-    other = F.when(took, swing).otherwise(take)
+    at_bat = labels.at_bat_id(F.col("game_date"), F.col("Batter"), F.col("Inning"), F.col("PAofInning"))
+    scores = ("take_dv", "swing_dv", "dv", "other_dv", "good_decision")
     df = df.select(
-        "*",
-        labels.at_bat_id(F.col("game_date"), F.col("Batter"), F.col("Inning"), F.col("PAofInning")).alias("at_bat_id"),
-        take.alias("take_dv"),
-        swing.alias("swing_dv"),
-        dv.alias("dv"),
-        other.alias("other_dv"),
-        F.coalesce(dv > other, F.lit(False)).alias("good_decision"),
+        *(c for c in df.columns if c not in scores),
+        at_bat.alias("at_bat_id"),
+        *scores,
         zones.strike_zone(x, z).alias("strike_zone"),
         zones.attack_zone(x, z).alias("attack_zone"),
     )

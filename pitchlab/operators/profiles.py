@@ -174,3 +174,30 @@ def pitch_mix_faced(enriched: DataFrame) -> DataFrame:
     # The window runs over the aggregated rows: at most one row per pitch type per group.
     per_hand = F.sum("pitches").over(Window.partitionBy(*hand))
     return g.select(*hand, "TaggedPitchType", "pitches", M.pct(C("pitches"), per_hand).alias("share_pct"), "avg_speed")
+
+
+def rolling_form(games: DataFrame, window: int = 10) -> DataFrame:
+    """On-base rate, wOBA and strikeout rate over each hitter's latest ``window`` games, from summed counts.
+
+    Games without a date are left out. A hitter has a few hundred games, so one hitter's rows
+    stay small, however many pitches they saw.
+    """
+    latest = Window.partitionBy("BatterTeam", "Batter").orderBy("game_date", "GameID").rowsBetween(1 - window, 0)
+    counts = ("pa", "h", "b1", "b2", "b3", "hr", "k", "bb", "hbp")
+    total = {name: F.sum(name).over(latest) for name in counts}
+    summed = games.where("game_date is not null").select(
+        "BatterTeam", "Batter", "GameID", "game_date", F.count("*").over(latest).alias("games"), *(c.alias(n) for n, c in total.items())
+    )
+    c, pa = F.col, F.when(F.col("pa") > 0, F.col("pa"))
+    woba = 0.7 * (c("bb") + c("hbp")) + 0.9 * c("b1") + 1.25 * c("b2") + 1.6 * c("b3") + 2 * c("hr")
+    return summed.select(
+        "BatterTeam",
+        "Batter",
+        "GameID",
+        "game_date",
+        "games",
+        "pa",
+        ((c("h") + c("bb") + c("hbp")) / pa).alias("obp"),
+        (woba / pa).alias("woba"),
+        (100 * c("k") / pa).alias("k_pct"),
+    )

@@ -92,6 +92,33 @@ class PredictOnly:
         return self.model.predict(X)
 
 
+class TreeEnsemble:
+    """A regressor stored as tree nodes: a prediction is the sum of one leaf per tree."""
+
+    def __init__(self, nodes: pd.DataFrame):
+        nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
+        first = nodes.groupby("tree").head(1).index.to_numpy()
+        start = np.repeat(first, np.diff(np.append(first, len(nodes))))
+        self.roots = first
+        self.feature = nodes["feature"].map({name: k for k, name in enumerate(MODEL_FEATURES)}).fillna(-1).to_numpy(int)
+        self.threshold, self.value = nodes["threshold"].to_numpy(float), nodes["value"].to_numpy(float)
+        self.left, self.right = start + nodes["left_node"].to_numpy(), start + nodes["right_node"].to_numpy()
+
+    def predict(self, X: pd.DataFrame) -> np.ndarray:
+        rows = X[list(MODEL_FEATURES)].to_numpy(float)
+        total = np.zeros(len(rows))
+        for root in self.roots:
+            node = np.full(len(rows), root)
+            going = np.flatnonzero(self.feature[node] >= 0)
+            while len(going):
+                at = node[going]
+                below = rows[going, self.feature[at]] <= self.threshold[at]
+                node[going] = np.where(below, self.left[at], self.right[at])
+                going = going[self.feature[node[going]] >= 0]
+            total += self.value[node]
+        return total
+
+
 def load_model(path: str):
     """Load a pickled or joblib-saved regressor from a shared path."""
     try:
@@ -104,7 +131,8 @@ def load_model(path: str):
 
 
 # Models loaded from a shipped file, kept per Python worker process so each loads once.
-_WORKER_MODELS: dict[str, object] = {}
+# A file that was replaced has another time or size, and is loaded again.
+_WORKER_MODELS: dict[tuple[str, int, int], object] = {}
 
 
 class ModelFile:
@@ -115,9 +143,12 @@ class ModelFile:
         self.name = os.path.basename(path.rstrip("/"))
 
     def load(self):
-        if self.name not in _WORKER_MODELS:
-            _WORKER_MODELS[self.name] = load_model(SparkFiles.get(self.name))
-        return _WORKER_MODELS[self.name]
+        path = SparkFiles.get(self.name)
+        state = os.stat(path)
+        key = path, state.st_mtime_ns, state.st_size
+        if key not in _WORKER_MODELS:
+            _WORKER_MODELS[key] = load_model(path)
+        return _WORKER_MODELS[key]
 
 
 def _worker_model(source):
@@ -126,39 +157,51 @@ def _worker_model(source):
     return source.value  # a broadcast: deserialised once per worker and cached there
 
 
-def _predict_udf(source):
-    @F.pandas_udf(T.DoubleType())
-    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        model = _worker_model(source)
+def _predict_udf(sources: dict):
+    @F.pandas_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in sources]))
+    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        models = {name: _worker_model(source) for name, source in sources.items()}
         for cols in batches:
             X = pd.DataFrame({name: c.astype("float64") for name, c in zip(MODEL_FEATURES, cols)})
             complete = X.notna().all(axis=1).to_numpy()
-            out = np.zeros(len(X), dtype="float64")
+            out = pd.DataFrame(0.0, index=X.index, columns=list(models))
             if complete.any():
-                pred = np.asarray(model.predict(X.loc[complete].reset_index(drop=True)), dtype="float64")
-                out[complete] = np.round(pred.reshape(-1), 3)
-            yield pd.Series(out)
+                known = X.loc[complete].reset_index(drop=True)
+                for name, model in models.items():
+                    pred = np.asarray(model.predict(known), dtype="float64")
+                    out.loc[complete, name] = np.round(pred.reshape(-1), 3)
+            yield out
 
     return score
 
 
-def model_score(df: DataFrame, model) -> Column:
-    """Rounded score of ``model`` for each row of ``df``; 0 when a feature is missing."""
+def with_model_scores(df: DataFrame, models: dict) -> DataFrame:
+    """Add each model's rounded score under its name; 0 when a feature is missing.
+
+    All models that predict in Python share one pass over the rows.
+    """
     feats = feature_columns(df)
     complete = features_complete(feats)
-    if hasattr(model, "expression"):
-        return F.when(complete, F.round(model.expression(feats), 3)).otherwise(F.lit(0.0))
     sc = df.sparkSession.sparkContext
-    source = ModelFile(sc, os.fspath(model)) if isinstance(model, str | os.PathLike) else sc.broadcast(model)
-    clean = [F.when(~F.isnan(c), c) for c in feats.values()]
-    return _predict_udf(source)(*clean)
+    inside = {name: m for name, m in models.items() if hasattr(m, "expression")}
+    sources = {
+        name: ModelFile(sc, os.fspath(m)) if isinstance(m, str | os.PathLike) else sc.broadcast(m)
+        for name, m in models.items()
+        if name not in inside
+    }
+    if sources:
+        clean = [F.when(~F.isnan(c), c) for c in feats.values()]
+        df = df.withColumn("_scores", _predict_udf(sources)(*clean))
+        df = df.withColumns({name: F.col("_scores")[name] for name in sources}).drop("_scores")
+    scores = {name: F.when(complete, F.round(m.expression(feats), 3)).otherwise(F.lit(0.0)) for name, m in inside.items()}
+    return df.withColumns(scores) if scores else df
 
 
 def score_pitches(df: DataFrame, take_model=None, swing_model=None) -> DataFrame:
     """Add ``take_dv`` and ``swing_dv`` for every row."""
     take_model = take_model or ZoneRuleTakeModel()
     swing_model = swing_model or ZoneRuleSwingModel()
-    return df.withColumns({"take_dv": model_score(df, take_model), "swing_dv": model_score(df, swing_model)})
+    return with_model_scores(df, {"take_dv": take_model, "swing_dv": swing_model})
 
 
 def with_decision_value(df: DataFrame, take_calls: tuple[str, ...] = TAKE_CALLS) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pitchlab.session import scratch_path
 from pitchlab.sources import exports
-from pitchlab.sources.tables import read_export_lines
+from pitchlab.sources.tables import conform_pitch_columns, read_export_files_table, read_export_lines, read_pitch_log
 
 
 def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +20,31 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines that cannot be parsed against their file's header."""
     return exports.rejected_records(exports.parse_export_lines(read_export_lines(spark, data_dir)))
+
+
+def export_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pitch table after loading every delivered export file into the pitch log.
+
+    A file counts from its first delivery, so a repeated one changes nothing. Writes the
+    table, the loaded files and two quarantine tables to a new folder of the shared storage,
+    and returns the table.
+    """
+    folder = scratch_path(spark, f"export-load-{uuid.uuid4().hex}")
+    parsed = exports.parse_export_lines(read_export_lines(spark, data_dir))
+    typed = exports.typed_records(parsed)
+    files = exports.first_deliveries(read_export_files_table(spark, data_dir))
+    exports.rejected_records(parsed).write.parquet(f"{folder}/export_rejects")
+    typed.where("PitchUID is null").write.parquet(f"{folder}/export_unkeyed")
+    files.write.parquet(f"{folder}/loaded_files")
+
+    delivered = typed.where("PitchUID is not null").join(files, "file_name")
+    log = read_pitch_log(spark, data_dir)
+    both = log.withColumns({"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("int")}).unionByName(
+        conform_pitch_columns(delivered, keep=("file_name", "line_no"))
+    )
+    newest = Window.partitionBy("PitchUID").orderBy(
+        F.desc("ExportTime"), F.col("file_name").isNotNull(), F.desc("file_name"), F.desc("line_no")
+    )
+    latest = both.withColumn("rank", F.row_number().over(newest)).where("rank = 1").select(log.columns)
+    latest.write.parquet(f"{folder}/pitches")
+    return spark.read.parquet(f"{folder}/pitches")

@@ -9,11 +9,11 @@ from pitchlab.functions import dates, labels, zones
 from pitchlab.operators import enrich as E
 from pitchlab.operators.dimension import sized_for_broadcast
 from pitchlab.operators.filters import PitchFilter, roster
-from pitchlab.operators.scoring import PredictOnly, ZoneRuleSwingModel, ZoneRuleTakeModel, score_pitches, with_decision_value
+from pitchlab.operators.scoring import PredictOnly, TreeEnsemble, ZoneRuleSwingModel, ZoneRuleTakeModel, score_pitches, with_decision_value
 from pitchlab.plans.base import current, dated
 from pitchlab.settings import HOME_ROSTER
 from pitchlab.schema import PITCH_LOG_COLUMNS
-from pitchlab.sources.tables import read_team_codes
+from pitchlab.sources.tables import read_team_codes, table_path
 
 C = F.col
 
@@ -128,6 +128,14 @@ def unknown_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return codes.join(known, "team_code", "left_anti").groupBy("team_code").agg(F.count(F.lit(1)).alias("pitches"))
 
 
+def decision_scoring_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every dated pitch with the trained take and swing regressors stored in ``model_nodes``."""
+    nodes = spark.read.parquet(table_path(data_dir, "model_nodes")).toPandas()  # two models, a few thousand nodes
+    take, swing = (TreeEnsemble(nodes[nodes["model"] == name]) for name in ("take", "swing"))
+    df = with_decision_value(score_pitches(E.nan_as_null(dated(spark, data_dir)), take, swing))
+    return df.select("PitchUID", "take_dv", "swing_dv", "dv", "other_dv", "good_decision")
+
+
 def decision_scores_from_model_files(spark: SparkSession, data_dir: str, take_model_path: str, swing_model_path: str) -> DataFrame:
     """Score every dated pitch with trained take and swing regressors saved as files
     (pickle or joblib) on shared storage; each Python worker loads each file once."""

@@ -1,9 +1,10 @@
 """The scheduled end-to-end refresh.
 
-1. Parse the new export files; rejected lines go to a quarantine table, and records
-   without a usable PitchUID to another (they cannot be merged by key).
-2. Merge the exports into the stored pitch table (created from the pitch log on the
-   first run), newest export winning, rewriting only the game days they touch.
+1. Parse the export files that no earlier run has loaded; rejected lines go to a quarantine
+   table, and records without a usable PitchUID to another (they cannot be merged by key).
+2. Merge the pitch log's rows since the last run, those of its last moment included, and the
+   new exports into the stored pitch table, newest export winning, rewriting only the game
+   days they touch. The files are listed with their load time after the merge.
 3. Validate dates on the merged table: unparseable rows are quarantined, and a strict
    run stops before any report is built.
 4. Write the enriched pitch table, partitioned by year.
@@ -32,6 +33,8 @@ from pitchlab.sources import exports
 from pitchlab.sources.tables import read_export_lines, read_pitch_log, read_team_codes
 
 C = F.col
+#: Tables that every run adds the records of its new files to.
+EXPORT_QUARANTINE = ("quarantine/export_rejects", "quarantine/export_unkeyed")
 
 
 def report_tables(enriched: DataFrame, team_codes: DataFrame, spec: Roster = HOME_ROSTER) -> dict[str, DataFrame]:
@@ -89,14 +92,17 @@ def daily_refresh(
     written: list[str] = []
 
     def save(df: DataFrame, name: str, partition_by: str | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("append" if name in EXPORT_QUARANTINE else "overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path(name))
         written.append(name)
 
     # 1. exports
-    parsed = exports.parse_export_lines(read_export_lines(spark, data_dir))
+    lines, loaded_path = read_export_lines(spark, data_dir), path("loaded_files")
+    if store.table_exists(spark, loaded_path):
+        lines = lines.join(spark.read.parquet(loaded_path), "file_name", "left_anti")
+    parsed = exports.parse_export_lines(lines)
     save(exports.rejected_records(parsed), "quarantine/export_rejects")
     typed = exports.typed_records(parsed)
     save(typed.filter(C("PitchUID").isNull()), "quarantine/export_unkeyed")
@@ -104,9 +110,14 @@ def daily_refresh(
 
     # 2. merge
     pitches_path = path("current_pitches")
-    if not store.table_exists(spark, pitches_path):
-        store.upsert(spark, pitches_path, read_pitch_log(spark, data_dir))
+    log, times_path = read_pitch_log(spark, data_dir), path("loaded_until")
+    until = spark.read.parquet(times_path).agg(F.max("until")).first()[0] if store.table_exists(spark, times_path) else None
+    news = log if until is None else log.filter(C("ExportTime") >= F.lit(until))
+    latest = log.agg(F.max("ExportTime").alias("until")).first()
+    store.upsert(spark, pitches_path, news)
     store.upsert(spark, pitches_path, incoming)
+    lines.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(loaded_path)
+    spark.createDataFrame([latest], "until timestamp").write.mode("append").parquet(times_path)
     written.append("current_pitches")
     current = store.read_store(spark, pitches_path)
 

@@ -56,6 +56,11 @@ def game_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.game_logs(enriched(spark, data_dir))
 
 
+def hitter_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hitter's rates over the latest ten games, after every dated game."""
+    return P.rolling_form(P.game_logs(enriched(spark, data_dir)))
+
+
 def pitcher_hand_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hitting and discipline metrics per hitter and pitcher hand."""
     return S.split_table(enriched(spark, data_dir), ["BatterTeam", "Batter", "PitcherThrows"])

@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.sources.tables import conform_pitch_columns
 
 
-def read_pitch_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_pitch_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read pitch CSV files with a header, binding columns by name.
 
+    Spark takes the names from one file of a read, so files are read together only if their
+    headers are equal. Large files are split between tasks, unless ``multi_line`` says that
+    quoted fields may hold line breaks.
+
     Every field is read as text and then cast by name (``try_cast``), because an explicit
     schema would bind by position and files differ in column order and extent. 'NA' and
     'NaN' read as missing; a column a file lacks is NULL; unconvertible values are NULL.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("nullValue", "NA")
         .option("nanValue", "NaN")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("inferSchema", False)
-        .csv(path)
     )
-    return conform_pitch_columns(raw.replace("NaN", None))
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        by_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    if not by_header:
+        return conform_pitch_columns(reader.csv(path))
+    parts = [conform_pitch_columns(reader.csv(files).replace("NaN", None)) for files in by_header.values()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Raw tracker export files: typed pitch records bound by header name, and a reject list.
 
 The files arrive as lines (``file_name, line_no, line``); line 1 of a file is its
-header. Parsing stays in the JVM: a regular expression splits a line on the commas
-that lie outside double quotes, and each record is joined to its file's header so
+header. Parsing stays in the JVM: a line is cut at its double quotes, the commas of every
+other part separate fields, and each record is joined to its file's header so
 that fields bind by name, never by position. A file is one game, so neither the
 header join nor any later step concentrates rows on one task.
 """
@@ -17,8 +17,8 @@ from pitchlab.sources.tables import conform_pitch_columns
 
 C = F.col
 
-# A comma is a separator when an even number of double quotes follows it on the line.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a separating comma while a line is cut; a control character that exports do not hold.
+_SEPARATOR = "\x1f"
 _MISSING = ("NA", "NaN", "")
 
 
@@ -29,8 +29,11 @@ def _without_cr(line: Column) -> Column:
 def split_record(text: Column) -> Column:
     """Fields of one CSV record: separators outside quotes, surrounding quotes removed,
     doubled quotes inside a quoted field read as one."""
+    parts = F.transform(
+        F.split(text, '"', -1), lambda part, at: F.when(at % 2 == 0, F.translate(part, ",", _SEPARATOR)).otherwise(part)
+    )
     return F.transform(
-        F.split(text, _SEPARATOR, -1),
+        F.split(F.array_join(parts, '"'), _SEPARATOR, -1),
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'),
@@ -83,6 +86,11 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~C("accepted")).select("file_name", C("line_no").cast("int").alias("line_no"), "line")
 
 
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """When each file first arrived (``ExportTime``), and its game: a repeated delivery brings nothing new."""
+    return deliveries.groupBy("file_name").agg(F.min("ArrivalTime").alias("ExportTime"), F.min("GameID").alias("GameID"))
+
+
 def as_pitch_log(typed: DataFrame, export_time: Column | None = None) -> DataFrame:
     """Shape typed export records like the stored pitch log.
 

@@ -24,8 +24,9 @@ def read_pitch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_pitch_columns(raw)
 
 
-def conform_pitch_columns(raw: DataFrame) -> DataFrame:
-    """Select the pitch columns by name with their stored types; a missing column is NULL."""
+def conform_pitch_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Select the pitch columns by name with their stored types; a missing column is NULL.
+    Columns named in ``keep`` follow as they are."""
     present = set(raw.columns)
     cols = []
     for name, dtype in PITCH_LOG_FIELDS:
@@ -36,7 +37,7 @@ def conform_pitch_columns(raw: DataFrame) -> DataFrame:
             cols.append(c.alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def read_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,11 @@ def read_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "team_codes")).select("team_code", "team_name", "conference")
 
 
+def read_export_files_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries of the export files: ``file_name, ArrivalTime, GameID``."""
+    return spark.read.parquet(table_path(data_dir, "export_files")).select("file_name", "ArrivalTime", "GameID")
+
+
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export files as lines: ``file_name, line_no, line`` (line 1 is the header)."""
     return spark.read.parquet(table_path(data_dir, "export_lines")).select("file_name", "line_no", "line")

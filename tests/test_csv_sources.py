@@ -36,3 +36,11 @@ def test_export_files_bind_each_file_by_its_own_header(spark, tmp_path):
     assert [r.line_no for r in exports.rejected_records(parsed).collect()] == [3]
     pitch_log = exports.as_pitch_log(exports.typed_records(parsed))
     assert sorted(r.GameID for r in pitch_log.collect()) == ["20250301-AAA-1", "20250302-BBB-1"]
+
+
+def test_pitch_csv_files_with_other_column_orders_bind_by_their_own_headers(spark, tmp_path):
+    # Made-up tracker files.
+    (tmp_path / "a.csv").write_text('PitchUID,Batter,Balls\n1,"Doe, Jan",2\n')
+    (tmp_path / "b.csv").write_text("Balls,PitchUID,Batter\n3,2,Bob\n")
+    rows = {(r.PitchUID, r.Batter, r.Balls) for r in read_pitch_csv(spark, str(tmp_path)).collect()}
+    assert rows == {(1, "Doe, Jan", 2), (2, "Bob", 3)}

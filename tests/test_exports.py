@@ -104,3 +104,30 @@ def test_made_up_lines_with_quotes_bom_cr_and_reordered_columns(spark):
     assert typed[8].Batter is None and typed[8].Balls is None and typed[8].RelSpeed is None
     assert typed[11].Batter == " Lee " and typed[11].RelSpeed == 88.0 and typed[11].Balls is None
     assert sorted((r.file_name, r.line_no) for r in exports.rejected_records(parsed).collect()) == [("a.csv", 5), ("a.csv", 6)]
+
+
+def test_a_line_with_very_many_quotes_parses(spark):
+    # Made-up export with a note of 100,000 doubled quotes.
+    quotes = '""' * 50_000
+    lines = [("f.csv", 1, "PitchUID,Notes,Balls"), ("f.csv", 2, f'5,"a,{quotes}b",3')]
+    from pitchlab.sources import exports
+
+    parsed = exports.parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string")).collect()
+    assert parsed[0].accepted and parsed[0].fields == ["5", "a," + '"' * 50_000 + "b", "3"]
+
+
+def test_export_load_takes_each_file_once_and_keeps_the_newest(spark, tmp_path):
+    # Made-up exports: a pitch of the log exported again, delivered twice, and a file without delivery.
+    import datetime as dt
+
+    from pitchlab.plans.exports import export_load
+    from tests.rows import pitch_rows
+
+    folder = str(tmp_path)
+    log = [dict(PitchUID=1, Outs=0), dict(PitchUID=2, Outs=0, ExportTime=dt.datetime(2025, 3, 9))]
+    pitch_rows(spark, log).write.parquet(f"{folder}/pitch_log.parquet")
+    lines = [(f, n, t) for f in ("a", "b") for n, t in ((1, "PitchUID,Outs"), (2, "1,2"), (3, "2,2"), (4, "NA,1"))]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(f"{folder}/export_lines.parquet")
+    times = [("a", dt.datetime(2025, 3, 5), "g"), ("a", dt.datetime(2025, 4, 1), "g")]
+    spark.createDataFrame(times, "file_name string, ArrivalTime timestamp, GameID string").write.parquet(f"{folder}/export_files.parquet")
+    assert {r.PitchUID: (r.Outs, r.GameID == "g") for r in export_load(spark, folder).collect()} == {1: (2, True), 2: (0, False)}

@@ -79,3 +79,25 @@ def test_strict_refresh_stops_on_bad_dates_and_lenient_refresh_quarantines_them(
     assert summary["current_pitches"] == 4 and summary["enriched_pitches"] == 2
     quarantined = {r.Date for r in spark.read.parquet(os.path.join(root, "quarantine/invalid_dates")).collect()}
     assert quarantined == {"2/30/2025", "TBD"}
+
+
+def test_later_refreshes_load_what_is_new_and_each_export_once(spark, tmp_path):
+    import datetime as dt
+
+    from tests.rows import pitch_rows
+
+    data, root = str(tmp_path / "data"), str(tmp_path / "root")
+    _made_up_folder(spark, data, ["3/1/2025"])
+    refresh.daily_refresh(spark, data, root=root)
+    # A correction of the exported pitch and a new pitch reach the log, and another export arrives.
+    later = dt.datetime(2100, 1, 1)
+    news = [dict(PitchUID=900, Outs=2, ExportTime=later, GameID="20250301-X-1"), dict(PitchUID=77, ExportTime=later)]
+    pitch_rows(spark, news).write.mode("append").parquet(os.path.join(data, "pitch_log.parquet"))
+    lines = [("e/20250302-X-1.csv", 1, "PitchUID,Date"), ("e/20250302-X-1.csv", 2, "901,3/2/2025")]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.mode("append").parquet(
+        os.path.join(data, "export_lines.parquet")
+    )
+    for _ in range(2):
+        refresh.daily_refresh(spark, data, root=root)
+        pitches_now = {r.PitchUID: r.Outs for r in spark.read.parquet(os.path.join(root, "current_pitches")).collect()}
+        assert pitches_now == {1: 0, 77: 0, 900: 2, 901: None}
