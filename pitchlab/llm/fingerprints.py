@@ -171,11 +171,12 @@ def fingerprint(digests: Column) -> Column:
 
 
 def with_next_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Add ``next_text``, the text of the document with the next larger id; the first one's for the last.
+    """Id, text and ``next_text``: that of the document with the next larger id; the first one's for the last.
 
     Ids are dealt into ranges of about equal size. Each range gets a copy of the document that
     follows it, so that one shuffle of the texts is enough.
     """
+    docs = docs.select(id_column, text_column)
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.stat.approxQuantile(id_column, [k / ranges for k in range(1, ranges)], 0.1 / ranges)
     limits = F.array(*(F.lit(int(c)) for c in sorted(set(cuts)))) if cuts else F.array().cast("array<bigint>")

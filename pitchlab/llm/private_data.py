@@ -190,10 +190,17 @@ def replace_private_data(docs: DataFrame, secret: str, id_column: str = "doc_id"
     give way to another value. Texts without personal data, and null texts, stay as they are.
     """
     storage_dir(docs.sparkSession)
-    marked = docs.withColumn("found", F.coalesce(F.regexp_extract_all(text_column, F.lit(PRIVATE), F.lit(0)), F.array().cast("array<string>")))
-    clean = marked.where(F.size("found") == 0).select(*docs.columns, F.lit(0).alias("n_private"))
+    found = F.coalesce(F.regexp_extract_all(text_column, F.lit(PRIVATE), F.lit(0)), F.array().cast("array<string>"))
+    marked = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"), found.alias("found"))
+
+    def restored(rows: DataFrame, text: Column) -> DataFrame:
+        kept = [c for c in docs.columns if c != "n_private"]
+        columns = (text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in kept)
+        return rows.select(*columns, F.size("found").alias("n_private"))
+
+    clean = restored(marked.where(F.size("found") == 0), F.col("text"))
     private = marked.where(F.size("found") > 0).withColumn("parts", F.transform("found", _parts))
-    mentioned = private.select(F.col(id_column).alias("in_document"), F.explode(F.array_distinct(F.flatten("parts"))).alias("part"))
+    mentioned = private.select(F.col("id").alias("in_document"), F.explode(F.array_distinct(F.flatten("parts"))).alias("part"))
     mentioned = mentioned.where("part.kind != ''").select("in_document", "part.*").checkpoint()
     replacements = distinct_replacements(mentioned.select("kind", "value").distinct(), secret)
     by_document = (
@@ -202,19 +209,18 @@ def replace_private_data(docs: DataFrame, secret: str, id_column: str = "doc_id"
         .groupBy("in_document")
         .agg(F.map_from_entries(F.collect_list(F.struct(_part(F.col("kind"), F.col("value")), "other"))).alias("others"))
     )
-    joined = private.join(by_document, F.col(id_column).eqNullSafe(F.col("in_document")))
+    joined = private.join(by_document, F.col("id").eqNullSafe(F.col("in_document")))
 
     def rendered(parts: Column) -> Column:
         return F.array_join(F.transform(parts, lambda p: F.when(p["kind"] == "", p["value"]).otherwise(F.col("others")[p])), "")
 
     text = F.array_join(
         F.zip_with(
-            F.split(text_column, PRIVATE, -1), F.transform("parts", rendered), lambda before, other: F.concat(before, F.coalesce(other, F.lit("")))
+            F.split("text", PRIVATE, -1), F.transform("parts", rendered), lambda before, other: F.concat(before, F.coalesce(other, F.lit("")))
         ),
         "",
     )
-    replaced = joined.withColumn(text_column, text).select(*docs.columns, F.size("found").alias("n_private"))
-    return clean.unionByName(replaced)
+    return clean.unionByName(restored(joined, text))
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,13 +27,15 @@ def _share(text: Column, pattern: str) -> Column:
 
 
 def with_views(docs: DataFrame, text_column: str = "text", page_columns: tuple[str, ...] = ("source", "lang")) -> DataFrame:
-    """Add the feature vectors ``word_view`` and ``page_view``."""
+    """The feature vectors ``word_view`` and ``page_view``, and each document as ``row``."""
+    page_data = F.array(*(F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in page_columns))
     text = F.coalesce(F.col(text_column), F.lit(""))
+    docs = docs.select(F.struct("*").alias("row"), page_data.alias("page_data"), text.alias("plain_text"))
     words = RegexTokenizer(inputCol="plain_text", outputCol="found_words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False)
     hashed = HashingTF(inputCol="found_words", outputCol="word_view", numFeatures=WORD_FEATURES, binary=True)
     page = HashingTF(inputCol="page_data", outputCol="page_hashes", numFeatures=256, binary=True)
     view = VectorAssembler(inputCols=[*LAYOUT, "page_hashes"], outputCol="page_view", handleInvalid="keep")
-    found = hashed.transform(words.transform(docs.withColumn("plain_text", text)))
+    found = hashed.transform(words.transform(docs))
     count = F.greatest(F.size("found_words"), F.lit(1))
     found = found.withColumns(
         {
@@ -43,7 +45,6 @@ def with_views(docs: DataFrame, text_column: str = "text", page_columns: tuple[s
             "signs": _share(F.col("plain_text"), r"[^\p{L}\p{N}\s]+"),
             "digits": _share(F.col("plain_text"), r"\p{N}+"),
             "variety": F.size(F.array_distinct("found_words")) / F.sqrt(count),
-            "page_data": F.array(*(F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in page_columns)),
         }
     )
     return view.transform(page.transform(found)).drop("plain_text", "found_words", "page_data", "page_hashes", *LAYOUT)
@@ -88,6 +89,7 @@ def judge_documents(
     drawn = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / total))
     known = labels.where(drawn).groupBy(id_column).agg(F.min("good").cast("int").alias("good"))
     rows = with_views(docs.where(drawn), text_column, page_columns)
+    rows = rows.withColumn(id_column, F.col("row")[id_column])
     rows = rows.join(F.broadcast(known), id_column, "left")  # no more labels than documents drawn
     rows = rows.withColumn("held_out", F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(5)) == 0)
     rows = rows.select("word_view", "page_view", "good", "held_out").repartition(4).checkpoint()
@@ -125,7 +127,8 @@ def judge_documents(
     joint_weights, base = joint.coefficients.tolist(), float(joint.intercept)
     sum_of_odds = F.col("word_odds") * joint_weights[0] + F.col("page_odds") * joint_weights[1] + base
     judged = scored(with_views(docs, text_column, page_columns)).withColumn("quality", 1 / (1 + F.exp(-sum_of_odds)))
-    return judged.select(*docs.columns, "word_score", "page_score", "quality")
+    added = "word_score", "page_score", "quality"
+    return judged.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in added), *added)
 
 
 def good_labels(labels: DataFrame) -> DataFrame:

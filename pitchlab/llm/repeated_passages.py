@@ -271,7 +271,7 @@ def _without_repeats(text: str, schema: pa.Schema) -> Callable[[tuple, pa.Table,
             kept.append(data[start:end][~part].tobytes())
             removed.append([{"start": a, "end": b} for a, b in edges.tolist()])
             start = end
-        out = table.drop_columns(["block"])
+        out = table.drop_columns(["block", "id"])
         out = out.append_column("kept", pa.array(kept, pa.binary()))
         return out.append_column("removed", pa.array(removed, schema.field("removed").type)).cast(schema)
 
@@ -283,7 +283,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
 
     Texts are compared as UTF-8 bytes, as they were before any removal, and no match crosses
     documents. Adds ``kept`` (the remaining bytes, which may cut a character) and ``removed``
-    (byte spans, with the end exclusive) to the columns of ``docs``. A null text counts as
+    (byte spans, with the end exclusive) to the columns of ``docs``, in place of any of these names. A null text counts as
     empty, a null id as the largest, and rows with the same id never remove from each other.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -292,24 +292,31 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     blocks, buckets = max(parts, size // BLOCK_BYTES), max(parts, size // (4 * BLOCK_BYTES))
-    dealt = docs.withColumn("block", F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int"))
+    others = [c for c in docs.columns if c != text_column]
+    dealt = docs.select(
+        F.col(id_column).cast("long").alias("id"),
+        F.col(text_column).alias("text"),
+        F.struct(*others).alias("row"),
+        F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int").alias("block"),
+    )
     by_block = dealt.groupBy("block")
     shared = (
-        by_block.applyInArrow(_keys_of_block(text_column, buckets), "bucket int, block int, tags binary")
+        by_block.applyInArrow(_keys_of_block("text", buckets), "bucket int, block int, tags binary")
         .groupBy("bucket")
         .applyInArrow(_shared_tags, "block int, bucket int, shared binary, wide binary")
     )
     repeats = (
         by_block.cogroup(shared.groupBy("block"))
-        .applyInArrow(_candidates_of_block(id_column, text_column, buckets), CANDIDATES)
+        .applyInArrow(_candidates_of_block("id", "text", buckets), CANDIDATES)
         .groupBy("bucket")
         .applyInArrow(_repeats_of_bucket, "block int, runs binary")
     )
     spans = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-    schema = T.StructType([*docs.schema.fields, T.StructField("kept", T.BinaryType()), T.StructField("removed", spans)])
-    return by_block.cogroup(repeats.groupBy("block")).applyInArrow(
-        _without_repeats(text_column, to_arrow_schema(schema)), schema
-    )
+    kept = [T.StructField("kept", T.BinaryType()), T.StructField("removed", spans)]
+    schema = T.StructType([*dealt.select("text", "row").schema.fields, *kept])
+    found = by_block.cogroup(repeats.groupBy("block")).applyInArrow(_without_repeats("text", to_arrow_schema(schema)), schema)
+    columns = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c not in ("kept", "removed")]
+    return found.select(*columns, "kept", "removed")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
