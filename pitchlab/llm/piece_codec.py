@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlab.llm.batches import text_slices
 from pitchlab.llm.tables import read_table, tokenizer_file
 
 SPACE = "▁"
@@ -242,11 +243,31 @@ def piece_text(ids: Column | str, model_path: str) -> Column:
     return decode(ids)
 
 
+def round_trip(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Ids of each whole text and the text that they decode to, in one pass over the documents.
+
+    Returns doc_id, ids (array of integers) and decoded. A null or empty text has no ids and
+    decodes to an empty text; repeated rows stay, and other columns are ignored. A worker
+    holds a few megabytes of text at a time, or one document.
+    """
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = piece_codec(model_path)
+        for batch in text_slices(batches, "text", most_bytes=2_000_000):
+            found = codec.encode(batch.column("text").fill_null("").to_pylist())
+            ends = np.cumsum([0, *(len(f) for f in found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int32))
+            decoded = pa.array([codec.decode(f) for f in found], pa.string())
+            yield pa.record_batch([batch.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
+
+    source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return source.mapInArrow(code, "doc_id long, ids array<int>, decoded string")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of pieces, and digests of the ids and of the decoded text, for every document."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = read_table(spark, data_dir, "documents").select("doc_id", piece_ids("text", model).alias("ids"))
-    return ids.withColumn("decoded", piece_text("ids", model)).select(
+    coded = round_trip(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

@@ -148,6 +148,9 @@ def test_pieces_are_those_of_the_library(docs):
     for row in coded.collect():
         ids = plain.encode(TEXTS[row.doc_id] or "")
         assert row.ids == ids and row.back == plain.decode(ids)
+    both = piece_codec.round_trip(docs, path).collect()
+    assert {r.doc_id: (r.ids, r.decoded) for r in both} == {r.doc_id: (r.ids, r.back) for r in coded.collect()}
+    assert piece_codec.round_trip(docs.limit(0), path).count() == 0
 
 
 def test_quality_learns_from_labels_and_keeps_unlabelled_tables(spark, nothing):
