@@ -100,7 +100,7 @@ def daily_refresh(
 
     # 1. exports
     lines, loaded_path = read_export_lines(spark, data_dir), path("loaded_files")
-    if store.table_exists(spark, loaded_path):
+    if store.is_complete(spark, loaded_path):
         lines = lines.join(spark.read.parquet(loaded_path), "file_name", "left_anti")
     parsed = exports.parse_export_lines(lines)
     save(exports.rejected_records(parsed), "quarantine/export_rejects")
@@ -111,7 +111,7 @@ def daily_refresh(
     # 2. merge
     pitches_path = path("current_pitches")
     log, times_path = read_pitch_log(spark, data_dir), path("loaded_until")
-    until = spark.read.parquet(times_path).agg(F.max("until")).first()[0] if store.table_exists(spark, times_path) else None
+    until = spark.read.parquet(times_path).agg(F.max("until")).first()[0] if store.is_complete(spark, times_path) else None
     news = log if until is None else log.filter(C("ExportTime") >= F.lit(until))
     latest = log.agg(F.max("ExportTime").alias("until")).first()
     store.upsert(spark, pitches_path, news)
@@ -144,7 +144,8 @@ def daily_refresh(
 
     def counter(name: str):
         def run() -> None:
-            counts[name] = spark.read.parquet(path(name)).count()
+            stored = store.read_store(spark, pitches_path) if name == "current_pitches" else spark.read.parquet(path(name))
+            counts[name] = stored.count()
 
         return run
 

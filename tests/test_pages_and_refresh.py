@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from pitchlab.operators import store
 from pitchlab.plans import exports as export_jobs
+from pitchlab.operators import store
 from pitchlab.plans import pages, pitches, refresh
 
 
@@ -39,7 +41,7 @@ def test_daily_refresh_merges_exports_and_rebuilds_reports(spark, sf_small, tmp_
     assert summary["current_pitches"] >= summary["enriched_pitches"] > 0
     assert "reports/team_leaderboard" in summary and "quarantine/export_rejects" in summary
     # the merged table holds every pitch of the log and every keyed export record, once
-    merged = spark.read.parquet(os.path.join(root, "current_pitches"))
+    merged = store.read_store(spark, os.path.join(root, "current_pitches"))
     log_ids = pitches.current_pitches(spark, sf_small).select("PitchUID")
     export_ids = export_jobs.export_ingest(spark, sf_small).filter("PitchUID IS NOT NULL").select("PitchUID")
     assert merged.count() == log_ids.union(export_ids).distinct().count() == merged.select("PitchUID").distinct().count()
@@ -99,5 +101,5 @@ def test_later_refreshes_load_what_is_new_and_each_export_once(spark, tmp_path):
     )
     for _ in range(2):
         refresh.daily_refresh(spark, data, root=root)
-        pitches_now = {r.PitchUID: r.Outs for r in spark.read.parquet(os.path.join(root, "current_pitches")).collect()}
+        pitches_now = {r.PitchUID: r.Outs for r in store.read_store(spark, os.path.join(root, "current_pitches")).collect()}
         assert pitches_now == {1: 0, 77: 0, 900: 2, 901: None}

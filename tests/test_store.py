@@ -58,3 +58,20 @@ def test_stable_games_merge_reads_only_named_days_and_agrees(spark, tmp_path):
         store.upsert(spark, path, _rows(spark, later), stable_games=stable)
     assert _state(spark, full) == _state(spark, fast)
     assert len(_state(spark, fast)) == 26
+
+
+def test_a_pitch_that_moves_to_another_day_leaves_the_old_one_empty(spark, tmp_path):
+    path = str(tmp_path / "moved")
+    store.upsert(spark, path, _rows(spark, [(1, "20250301-A-1", 1, "Out"), (2, "20250302-A-1", 1, "Out")]))
+    store.upsert(spark, path, _rows(spark, [(1, "20250302-B-1", 2, "Out")]))
+    assert _state(spark, path) == [(1, "20250302-B-1", 2, "Out"), (2, "20250302-A-1", 1, "Out")]
+    assert store.read_partitioned(spark, path, ["20250301"]).count() == 0
+
+
+def test_an_unfinished_version_is_not_read(spark, tmp_path):
+    path = tmp_path / "cut_short"
+    (path / "versions" / "000000000001-x").mkdir(parents=True)
+    assert not store.table_exists(spark, str(path))
+    store.upsert(spark, str(path), _rows(spark, [(1, "20250301-A-1", 1, "Out")]))
+    (path / "versions" / "000000000009-x").mkdir()
+    assert _state(spark, str(path)) == [(1, "20250301-A-1", 1, "Out")]
