@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlab.functions import labels
+from pitchlab.functions.rounding import fixed
 from pitchlab.operators.dimension import team_name_lookup, with_team_name
 
 C = F.col
@@ -91,13 +92,9 @@ def at_bat_header(roster: DataFrame, team_codes: DataFrame) -> DataFrame:
     )
 
 
-def at_bat_pitch_table(roster: DataFrame) -> DataFrame:
-    """Pitch-by-pitch table of every at-bat, rows of an at-bat together and by pitch number.
-
-    Rows are clustered by at-bat with a hash shuffle and sorted inside each partition,
-    which orders every at-bat without a global range sort.
-    """
-    out = roster.select(
+def _pitch_lines(roster: DataFrame, *keep: str) -> DataFrame:
+    """The pitch table's columns, with those named in ``keep`` after them."""
+    return roster.select(
         "PitchUID",
         "Batter",
         "at_bat_id",
@@ -113,5 +110,42 @@ def at_bat_pitch_table(roster: DataFrame) -> DataFrame:
         "Distance",
         F.when(C("dv") != 0, C("dv")).alias("dv"),
         F.when(C("good_decision"), F.lit("Yes")).otherwise(F.lit("No")).alias("good_decision"),
+        *keep,
+    )
+
+
+def at_bat_pitch_table(roster: DataFrame) -> DataFrame:
+    """Pitch-by-pitch table of every at-bat, rows of an at-bat together and by pitch number.
+
+    Rows are clustered by at-bat with a hash shuffle and sorted inside each partition,
+    which orders every at-bat without a global range sort.
+    """
+    return _pitch_lines(roster).repartition("at_bat_id").sortWithinPartitions("at_bat_id", F.asc_nulls_last("pitch_no"))
+
+
+def opening_at_bats(roster: DataFrame) -> DataFrame:
+    """What the pickers open on: each hitter's first at-bat on the latest game date."""
+    first = at_bat_list(roster).filter("at_bat_no = 1 AND Batter IS NOT NULL")
+    latest = first.groupBy("Batter").agg(F.max(F.struct("game_date", "at_bat_id")).alias("at_bat"))
+    return latest.select("Batter", "at_bat.*")
+
+
+#: Decimals of the drill-down's measurements.
+SHOWN_DIGITS = {"RelSpeed": 1, "InducedVertBreak": 1, "HorzBreak": 1, "ExitSpeed": 1, "Angle": 2, "Distance": 1, "dv": 3}
+
+
+def at_bat_drilldown(roster: DataFrame, team_codes: DataFrame, selections: DataFrame) -> DataFrame:
+    """The selected at-bats' pitches with their header lines, rounded for display.
+
+    ``selections`` holds Batter, game_date and at_bat_id; all three must be equal, NULL equals
+    nothing, and a repeated selection counts once. Headers judge the hitter's whole day, so
+    that day's other at-bats are read for them as well.
+    """
+    key = ["Batter", "game_date", "at_bat_id"]
+    days = roster.join(selections, ["Batter", "game_date"], "left_semi")
+    headers = at_bat_header(days, team_codes).join(selections, key, "left_semi")
+    lines = _pitch_lines(days, "game_date").join(headers, key)
+    shown = {name: fixed(C(name), digits) for name, digits in SHOWN_DIGITS.items()}
+    return lines.withColumns(shown).select(
+        "PitchUID", *key, "opponent", "pitcher", "inning", "pitch_no", "count_label", "result", "TaggedPitchType", *SHOWN_DIGITS, "good_decision"
     )
-    return out.repartition("at_bat_id").sortWithinPartitions("at_bat_id", F.asc_nulls_last("pitch_no"))

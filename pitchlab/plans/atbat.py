@@ -34,6 +34,13 @@ def at_bat_pitch_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return drilldown.at_bat_pitch_table(roster_pitches(spark, data_dir))
 
 
+def at_bat_drilldown(spark: SparkSession, data_dir: str, selections: DataFrame | None = None) -> DataFrame:
+    """Selected at-bats as the at-bat page shows them; by default those that its pickers open on."""
+    home = roster_pitches(spark, data_dir)
+    chosen = drilldown.opening_at_bats(home) if selections is None else selections
+    return drilldown.at_bat_drilldown(home, read_team_codes(spark, data_dir), chosen)
+
+
 def contact_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact points of each hitter's swings seen from above."""
     return charts.contact_points(roster_pitches(spark, data_dir))

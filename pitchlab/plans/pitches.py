@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions import dates, labels, zones
 from pitchlab.operators import enrich as E
+from pitchlab.operators import players, values
 from pitchlab.operators.dimension import sized_for_broadcast
 from pitchlab.operators.filters import PitchFilter, roster
+from pitchlab.operators.history import corrections
 from pitchlab.operators.scoring import PredictOnly, TreeEnsemble, ZoneRuleSwingModel, ZoneRuleTakeModel, score_pitches, with_decision_value
 from pitchlab.plans.base import current, dated
 from pitchlab.settings import HOME_ROSTER
 from pitchlab.schema import PITCH_LOG_COLUMNS
-from pitchlab.sources.tables import read_team_codes, table_path
+from pitchlab.sources.tables import read_pitch_log, read_team_codes, table_path
 
 C = F.col
 
@@ -23,6 +25,21 @@ def current_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     return current(spark, data_dir).select(*PITCH_LOG_COLUMNS)
 
 
+def pitch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of a pitch each later export changed."""
+    return corrections(read_pitch_log(spark, data_dir))
+
+
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of every hitter's name, matched to one player."""
+    return players.player_directory(current(spark, data_dir))
+
+
+def pitch_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each pitch changed its plate appearance's expected result."""
+    return values.pitch_values(dated(spark, data_dir))
+
+
 def invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current pitches whose Date text does not parse (the load's quarantine)."""
     return E.invalid_dates(current(spark, data_dir))
