@@ -10,9 +10,8 @@ def latest_by_key(df: DataFrame, key: str = "PitchUID", version: str = "ExportTi
     """One row per ``key``: the row with the greatest ``version``.
 
     Rows equal in key and version are copies, so any one of them stands for the group.
-    Planned as a window with a row limit of one: Spark applies the limit on each map
-    task before the shuffle (map-side dedup of repeated loads), and columns the caller
-    does not use are pruned down to the scan.
+    A window over one shuffle by ``key``; columns the caller does not use are pruned down
+    to the scan.
     """
     w = Window.partitionBy(key).orderBy(F.col(version).desc())
     return df.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
