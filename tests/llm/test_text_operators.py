@@ -86,6 +86,34 @@ def test_near_copies_share_a_class(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def test_no_near_copy_is_lost_in_a_family_of_similar_texts(spark):
+    import random
+
+    # Made-up texts on one template: strangers stay below the threshold, the two of a pair reach it.
+    draw = random.Random(3)
+    texts = []
+    for pair in range(150):
+        words = [f"t{k}" for k in range(400)]
+        for k in draw.sample(range(0, 400, 5), 3):
+            words[k] = f"p{pair}"
+        for one in range(2):
+            own = list(words)
+            for k in draw.sample(range(0, 400, 5), 4):
+                own[k] = f"o{pair}.{one}"
+            texts.append(" ".join(own))
+    runs = [{tuple(w[k : k + 5]) for k in range(396)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            common = len(runs[a] & runs[b])
+            if common >= 0.8 * (len(runs[a]) + len(runs[b]) - common) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len(set(root)) > 100
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()} == dict(enumerate(root))
+
+
 def test_language_model_counts_words_as_stated(docs, nothing):
     scored = language_model.score_texts(docs, F.col("doc_id") % 2 == 0, "lang")
     split = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in TEXTS]
