@@ -1,7 +1,8 @@
 """Prepare a folder's documents for training: filter, deduplicate, protect and pack them.
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame; all but the last return the
-columns of ``docs``. ``run`` writes each stage's result to the shared storage folder and reads
+columns of ``docs``. The first adds ``row_key``, a number of its own for every row, by which the
+later ones tell rows apart: ``doc_id`` may be null or repeated. ``run`` writes each stage's result to the shared storage folder and reads
 it back for the next one, so a lost executor costs no more than the stage at hand.
 """
 
@@ -25,15 +26,16 @@ LEAST_QUALITY = 0.5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
+    """Documents that the quality classifier does not reject, with ``row_key``, which is fixed once they are written."""
     judged = judge_documents(docs, good_labels(read_table(spark, data_dir, "labels")))
-    return judged.where(F.col("quality") >= LEAST_QUALITY).select(docs.columns)
+    return judged.where(F.col("quality") >= LEAST_QUALITY).select(docs.columns).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate class."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of every near-duplicate class: the one with the smallest id, and of equal or missing ids the first."""
+    classes = near_duplicate_classes(docs, "row_key").join(docs.select("row_key", "doc_id"), "row_key")
+    first = classes.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    return docs.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -45,12 +47,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Documents without the passages that an earlier one has; what a cut leaves of a character goes too."""
     kept = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     text = F.when(F.size("removed") > 0, kept).otherwise(F.col("text"))
-    return _with_text(remove_repeated_passages(docs).withColumn("text", text), docs.columns)
+    return _with_text(remove_repeated_passages(docs, "row_key").withColumn("text", text), docs.columns)
 
 
 def hide_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with invented values in place of personal data."""
-    return _with_text(replace_private_data(docs, secret="pitchlab"), docs.columns)
+    return _with_text(replace_private_data(docs, secret="pitchlab", id_column="row_key"), docs.columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
