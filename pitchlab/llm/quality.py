@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchlab.llm.tables import read_table
 from pitchlab.session import storage_dir
 
-#: About how many documents, labelled or not, the classifiers learn from.
+#: About how many labelled documents the classifiers learn from at most, and how many others.
 SAMPLE = 20_000
 WORD_FEATURES = 1 << 14
 CONFIDENT = 0.97
@@ -77,30 +77,41 @@ def judge_documents(
 ) -> DataFrame:
     """Add the chances that a document is good: ``word_score``, ``page_score`` and, of both, ``quality``.
 
-    ``labels`` has the id and ``good`` (1 or 0) of some documents. About ``sample`` documents
-    are drawn by their id's hash. One classifier sees only the words, one only the page's data
-    and layout; in each round, every unlabelled document of which one view is confident is a
-    further example for the other. A held-out fifth of the labels calibrates both scores into
+    ``labels`` has the id and ``good`` (1 or 0) of some documents. All labelled documents are
+    used, or about half of ``sample`` of a kind that has more, weighted by the kind's number;
+    about ``sample`` others are drawn. One classifier sees only the words, one only the page's
+    data and layout; in each round, every unlabelled document of which one view is confident is
+    a further example for the other. A held-out fifth of the labels calibrates both scores into
     one. Every document is scored on its whole text; nulls count as empty. Without labels of
     both kinds, all scores are the share of good labels, or 1 if there are none.
     """
     storage_dir(docs.sparkSession)
-    total = max(1, docs.count())
-    drawn = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample / total))
-    known = labels.where(drawn).groupBy(id_column).agg(F.min("good").cast("int").alias("good"))
-    rows = with_views(docs.where(drawn), text_column, page_columns)
-    rows = rows.withColumn(id_column, F.col("row")[id_column])
-    rows = rows.join(F.broadcast(known), id_column, "left")  # no more labels than documents drawn
-    rows = rows.withColumn("held_out", F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(5)) == 0)
-    rows = rows.select("word_view", "page_view", "good", "held_out").repartition(4).checkpoint()
-    kinds = {r["good"]: r["count"] for r in rows.where("good is not null").groupBy("good", "held_out").count().collect()}
-    if len(kinds) < 2:
-        only = F.lit(float(next(iter(kinds), 1)))
+
+    def drawn(share: Column | float, *columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < share * F.lit(1_000_000)
+
+    known = labels.where("good is not null").groupBy(id_column).agg(F.min("good").cast("int").alias("good"))
+    known = known.join(docs.select(id_column), id_column, "left_semi")
+    counts = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
+    if len(counts) < 2:
+        only = F.lit(float(next(iter(counts), 1)))
         return docs.withColumns({"word_score": only, "page_score": only, "quality": only})
+    shares = {kind: min(1.0, sample / 2 / count) for kind, count in counts.items()}
+    mean = sum(counts.values()) / sum(shares[kind] * count for kind, count in counts.items())
+    share = F.when(F.col("good") == 1, shares[1]).otherwise(shares[0])
+    few = F.broadcast(known.where(drawn(share, id_column)).withColumn("label_weight", 1 / share / mean))  # about sample rows at most
+
+    others = docs.where(drawn(min(1.0, sample / docs.count()), id_column, text_column)).join(known, id_column, "left_anti")
+    chosen = docs.join(few, id_column, "left_semi").select(docs.columns).unionByName(others.select(docs.columns))
+    rows = with_views(chosen, text_column, page_columns).withColumn(id_column, F.col("row")[id_column]).join(few, id_column, "left")
+    rows = rows.withColumn("held_out", F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(5)) == 0)
+    rows = rows.select("word_view", "page_view", "good", "label_weight", "held_out").repartition(4).checkpoint()
+    if rows.where("good is not null and not held_out").select("good").distinct().count() < 2:
+        rows = rows.withColumn("held_out", F.lit(False))  # too few labels to hold any out
 
     own = F.when(~F.col("held_out"), F.col("good"))
-    word_model = _fitted(rows, "word_view", own, F.lit(1.0))
-    page_model = _fitted(rows, "page_view", own, F.lit(1.0))
+    word_model = _fitted(rows, "word_view", own, F.col("label_weight"))
+    page_model = _fitted(rows, "page_view", own, F.col("label_weight"))
     for _ in range(ROUNDS):
         guessed = _chance(page_model, _chance(word_model, rows, "by_words"), "by_page")
 
@@ -109,7 +120,7 @@ def judge_documents(
             sure = F.when(F.col(by) >= CONFIDENT, 1).when(F.col(by) <= 1 - CONFIDENT, 0)
             return F.when(F.col("good").isNotNull(), own).otherwise(sure)
 
-        weight = F.when(F.col("good").isNotNull(), 1.0).otherwise(PSEUDO_WEIGHT)
+        weight = F.when(F.col("good").isNotNull(), F.col("label_weight")).otherwise(PSEUDO_WEIGHT)
         word_model, page_model = (
             _fitted(guessed, "word_view", taught("by_page"), weight),
             _fitted(guessed, "page_view", taught("by_words"), weight),
@@ -123,7 +134,7 @@ def judge_documents(
     held = rows.where("good is not null").where("held_out")
     if held.select("good").distinct().count() < 2:
         held = rows.where("good is not null")
-    joint = _fitted(odds.transform(scored(held)), "odds", F.col("good"), F.lit(1.0))
+    joint = _fitted(odds.transform(scored(held)), "odds", F.col("good"), F.col("label_weight"))
     joint_weights, base = joint.coefficients.tolist(), float(joint.intercept)
     sum_of_odds = F.col("word_odds") * joint_weights[0] + F.col("page_odds") * joint_weights[1] + base
     judged = scored(with_views(docs, text_column, page_columns)).withColumn("quality", 1 / (1 + F.exp(-sum_of_odds)))
