@@ -27,8 +27,16 @@ SHORTEST_ASSIGNED, SHORTEST_ACCESS = 6, 20
 # Candidates: three base64url parts; armoured blocks; base64 or hex of a structure that starts
 # with a long sequence tag, or of the magic word of the OpenSSH key format.
 SIGNED_TOKEN = re.compile(r"(?<![\w.-])eyJ[\w-]*\.[\w-]+\.[\w-]*", re.ASCII)
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40})KEY-----([A-Za-z0-9+/=\s]+)-----END \1KEY-----", re.ASCII)
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/_-]{30,}={0,2}")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]{0,40})KEY-----((?:[^-]++|-(?!----))++)-----END \1KEY-----", re.ASCII)
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\[nr]))(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/_-]{30,}={0,2}")
+# What stands between the lines of a key: a line break, also one written out as in JSON and source
+# strings, and the end and start of quoted lines.
+BREAK = r"""(?:\\+[nr]|\\?[\r\n])+(?:["'][\s+,.\\]*["'])?[ \t]*"""
+NEXT_LINE = re.compile(BREAK + r"([A-Za-z0-9+/_-]+={0,2})")
+WRITTEN_BREAK = re.compile(r"""\\+[nr]|\\(?=[\r\n])""")
+QUOTED_LINES = re.compile(r"""["'][\s+,.\\]*["']""")
+HEADER_LINE = re.compile(r"^[ \t]*[A-Za-z][A-Za-z0-9-]*:.*$", re.MULTILINE)
+ENCRYPTED = re.compile(r"^[ \t]*DEK-Info:[ \t]*[A-Z0-9-]+,((?:[0-9A-Fa-f]{16}){1,2})[ \t]*$", re.MULTILINE)
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])(?:30|6f70656e7373682d6b65792d7631)[0-9A-Fa-f]{60,}")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
 SEQUENCE, INTEGER, BITS, OCTETS, OBJECT = 0x30, 0x02, 0x03, 0x04, 0x06
@@ -105,6 +113,31 @@ def _from_base64(text: str) -> bytes:
         return b""
 
 
+def _armoured_format(body: str) -> str | None:
+    """Name of the key encoding between armour lines; what is encrypted must fill whole blocks of its cipher."""
+    lines = QUOTED_LINES.sub("\n", WRITTEN_BREAK.sub("\n", body)).replace("\r", "\n")
+    data = _from_base64(HEADER_LINE.sub("", lines))
+    if start := ENCRYPTED.search(lines):
+        return "encrypted" if data and len(data) % (len(start[1]) // 2) == 0 else None
+    return key_format(data)
+
+
+def _wrapped_key(text: str, start: int, end: int) -> tuple[int, str] | None:
+    """End and encoding of a base64 key that goes on over lines as long as its first; the last may be shorter."""
+    width = end - start
+    joined, last = [text[start:end]], width
+    ends = [end]
+    while last == width and (line := NEXT_LINE.match(text, ends[-1])) and len(line[1]) <= width:
+        joined.append(line[1])
+        ends.append(line.end())
+        last = len(line[1])
+    # A text line after the key can look like one more of its lines.
+    for count in (len(joined), len(joined) - 1):
+        if count > 1 and (name := key_format(_from_base64("".join(joined[:count])))):
+            return ends[count - 1], name
+    return None
+
+
 def signed_token(text: str) -> str | None:
     """Signature algorithm of a signed web token, if its header and claims decode to JSON objects."""
     header, claims, _ = text.split(".")
@@ -126,12 +159,18 @@ def secrets_in(text: str) -> list[Span]:
     armoured = []
     if "-----BEGIN " in text:
         for m in ARMOUR.finditer(text):
-            if name := key_format(_from_base64(m[2])):
+            if name := _armoured_format(m[2]):
                 found.append((m.start(), m.end(), "key", name))
                 armoured.append((m.start(), m.end()))
     for pattern, decode in ((BASE64_KEY, _from_base64), (HEX_KEY, lambda t: bytes.fromhex(t[: len(t) // 2 * 2]))):
         for m in pattern.finditer(text):
-            if not any(a <= m.start() < b for a, b in armoured) and (name := key_format(decode(m[0]))):
+            if any(a <= m.start() < b for a, b in armoured):
+                continue
+            wrapped = _wrapped_key(text, m.start(), m.end()) if pattern is BASE64_KEY else None
+            if wrapped:
+                found.append((m.start(), wrapped[0], "key", wrapped[1]))
+                armoured.append((m.start(), wrapped[0]))
+            elif name := key_format(decode(m[0])):
                 found.append((m.start(), m.end(), "key", name))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

@@ -167,6 +167,24 @@ def test_encoded_secrets_are_confirmed_by_their_structure():
     assert secret_scan.secrets_in("Token = 'abcdef'") == [(0, 15, "assign", "")]
 
 
+def test_keys_are_found_however_their_lines_are_written():
+    # Made-up keys with the structure of real ones.
+    key = base64.b64encode(_element(0x30, b"".join(_element(2, bytes([k]) * 20) for k in range(9)))).decode()
+    lines = [key[k : k + 64] for k in range(0, len(key), 64)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    armoured = "\n".join([begin, *lines, end, ""])
+    locked = "\n".join([begin, "Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{'0F' * 16}", "", base64.b64encode(bytes(range(160))).decode(), end])
+    quoted = " +\n".join(f'"{line}\\n"' for line in armoured.split("\n"))
+    for text in (armoured, json.dumps({"private_key": armoured}), json.dumps(json.dumps([armoured])), quoted, locked, json.dumps(locked)):
+        (start, stop, kind, _), *more = [s for s in secret_scan.secrets_in(text) if s[2] == "key"]
+        assert not more and text[start:stop].startswith(begin) and text[start:stop].endswith(end)
+    for line_break in ("\n", "\r\n", "\\n", "\n    "):
+        text = line_break.join(["Key:", *lines, "Then text."])
+        ((start, stop, _, detail),) = [s for s in secret_scan.secrets_in(text) if s[2] == "key"]
+        assert detail == "rsa" and text[start:stop] == line_break.join(lines)
+    assert secret_scan.secrets_in(f"{begin}\\nMIIB{'A' * 60}\\n{end}") == []
+
+
 def test_pieces_are_those_of_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 
