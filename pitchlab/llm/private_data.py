@@ -16,8 +16,12 @@ from pitchlab.session import storage_dir
 # Forms of address, by gender, and the names that follow them.
 MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Señora", "Señorita", "Sra", "госпожа")
-NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{L}[\p{L}\p{M}]*+)*+"
-PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(MALE + FEMALE)})\.? {NAME}(?: {NAME})?"
+EITHER = ("Dr", "Prof", "Professor", "Doctor", "Doktor", "Dra", "доктор", "профессор")
+TITLES = rf"(?:(?:{'|'.join(MALE + FEMALE + EITHER)})\.? )++"
+# A name ends before a possessive s.
+NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:(?!['’]s(?!\p{L}))['’-]\p{L}[\p{L}\p{M}]*+)*+"
+PERSON = rf"(?<![\p{{L}}\p{{N}}]){TITLES}{NAME}(?: {NAME})?"
+NAME_KINDS = ("male", "female", "given", "family")
 
 PATTERNS = (
     # Email addresses, tried only from the start of a run of their characters.
@@ -30,10 +34,10 @@ PATTERNS = (
     r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
     # Social security numbers.
     r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    # Phone numbers: with an area code in brackets, with a country code, or in three groups.
+    # Phone numbers: with an area code in brackets, with a country code, or in three groups after an optional one.
     r"(?<![\p{L}\p{N}])(?:\+?\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     r"(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
-    r"(?<![\p{L}\p{N}.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\p{L}\p{N}.-])(?:\d{1,3}[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\d)",
     PERSON,
 )
 PRIVATE = "|".join(PATTERNS)
@@ -45,6 +49,7 @@ GIVEN = {
     "male_cyrillic": ("Арсен", "Богдан", "Вадим", "Глеб", "Демид", "Захар", "Игнат", "Клим", "Лев", "Марк", "Назар", "Остап"),
     "female_cyrillic": ("Агата", "Белла", "Влада", "Галина", "Дина", "Злата", "Инга", "Клара", "Лада", "Мира", "Нонна", "Оксана"),
 }
+GIVEN |= {f"given{script}": GIVEN[f"male{script}"] + GIVEN[f"female{script}"] for script in ("", "_cyrillic")}
 SYLLABLES = ("ba", "del", "fi", "gor", "hal", "ke", "lun", "mar", "no", "pel", "ri", "san", "tor", "ul", "ve", "zan")
 SYLLABLES_CYRILLIC = ("ба", "дел", "фи", "гор", "хал", "ке", "лун", "мар", "но", "пел", "ри", "сан", "тор", "ул", "ве", "зан")
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -56,16 +61,49 @@ def _part(kind: Column | str, value: Column) -> Column:
     return F.struct(kind.alias("kind"), value.alias("value")).cast(PART)
 
 
-def _parts(found: Column) -> Column:
-    """A found value as parts to replace, and parts of the kind '' that stay: titles and the space between names."""
-    words = F.split(found, " ", 2)
-    name = F.split(words[1], " ", 2)
-    gender = F.when(F.rtrim(F.translate(words[0], ".", "")).isin(*MALE), "male").otherwise("female")
+def _person(found: Column) -> Column:
+    """Forms of address with a name, as parts: given and family name, and what stays around them."""
+    titles = F.regexp_extract(found, f"^{TITLES}", 0)
+    name = F.split(F.substring(found, F.length(titles) + 1, F.length(found)), " ", 2)
+    words = F.split(F.translate(titles, ".", ""), " ")
+    gender = F.lit("given")
+    for kind, forms in (("female", FEMALE), ("male", MALE)):
+        gender = F.when(F.arrays_overlap(words, F.array(*map(F.lit, forms))), kind).otherwise(gender)
     given = F.when(F.size(name) > 1, F.array(_part(gender, name[0]), _part("", F.lit(" ")))).otherwise(
         F.array().cast(f"array<{PART}>")
     )
-    person = F.concat(F.array(_part("", F.concat(words[0], F.lit(" ")))), given, F.array(_part("family", F.get(name, F.size(name) - 1))))
-    return F.when(found.rlike(f"^(?:{PERSON})$"), person).otherwise(
+    return F.concat(F.array(_part("", titles)), given, F.array(_part("family", F.get(name, F.size(name) - 1))))
+
+
+def _names(found: Column) -> Column:
+    """The different names after forms of address; those whose gender is known come first, family names last."""
+    persons = F.flatten(F.transform(F.filter(found, lambda f: f.rlike(f"^(?:{PERSON})$")), _person))
+
+    def of(*kinds: str) -> Column:
+        return F.filter(persons, lambda p: p["kind"].isin(*kinds))
+
+    return F.array_distinct(F.concat(of("male", "female"), of("given"), of("family")))
+
+
+def _with_bare_names(names: Column) -> Column:
+    """A pattern of all private data and of the names as whole words, longer ones first."""
+    words = F.array_distinct(F.filter(F.transform(names, lambda n: n["value"]), lambda v: F.length(v) > 1))
+    longest = F.transform(F.sort_array(F.transform(words, lambda v: F.struct(F.length(v).alias("size"), v.alias("word"))), False), lambda w: w["word"])
+    bare = F.concat(F.lit(PRIVATE + r"|(?<![\p{L}\p{M}\p{N}])(?:"), F.array_join(longest, "|"), F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+    return F.when(F.size(words) > 0, bare).otherwise(F.lit(PRIVATE))
+
+
+def _parts(found: Column, names: Column) -> Column:
+    """A found value as parts to replace, and parts of the kind '' that stay: titles and the space between names.
+
+    A name is of the same kind wherever it stands in the document.
+    """
+
+    def known(value: Column) -> Column:
+        return F.get(F.filter(names, lambda n: n["value"] == value), F.lit(0))
+
+    person = F.transform(_person(found), lambda p: F.when(p["kind"] == "", p).otherwise(known(p["value"])))
+    return F.when(found.rlike(f"^(?:{PERSON})$"), person).when(known(found).isNotNull(), F.array(known(found))).otherwise(
         F.array(
             _part(
                 F.when(found.contains("@"), "email")
@@ -127,7 +165,7 @@ def _replacement(secret: str) -> Column:
 
     family = F.when(cyrillic, built(SYLLABLES_CYRILLIC)).otherwise(built(SYLLABLES))
     given = F.when(F.col("attempt") > 0, family)
-    for gender in ("male", "female"):
+    for gender in ("male", "female", "given"):
         given = given.when((kind == gender) & cyrillic, pick(GIVEN[f"{gender}_cyrillic"], 1)).when(kind == gender, pick(GIVEN[gender], 1))
     shaped_name = F.when(kind == "family", family).otherwise(given)
     shaped_name = F.when(value == F.upper(value), F.upper(shaped_name)).otherwise(shaped_name)
@@ -153,12 +191,12 @@ def _replacement(secret: str) -> Column:
     ending = F.regexp_extract(value, r"\.[^.]*$", 0)
     email = F.concat(reshaped(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), F.lit(0)), ending)
     return (
-        F.when(kind.isin("male", "female", "family"), shaped_name)
+        F.when(kind.isin(*NAME_KINDS), shaped_name)
         .when(kind == "email", email)
         .when(kind == "address", F.array_join(octets, "."))
         .when(kind == "card", card)
         .when(kind == "account", reshaped(value, F.lit(2)))
-        .otherwise(reshaped(value, F.length(F.regexp_extract(value, r"^\+\d{1,3}", 0))))
+        .otherwise(reshaped(value, F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}|\d{1,3}[ .-](?=\d{3}[ .-]\d{3}[ .-]))", 0))))
     )
 
 
@@ -185,7 +223,8 @@ def replace_private_data(docs: DataFrame, secret: str, id_column: str = "doc_id"
     """Documents with their personal data replaced, and ``n_private``, how many mentions that were.
 
     Covers email and IPv4 addresses, bank account, card, social security and phone numbers,
-    and names after a form of address, whose gender and script are kept. ``secret`` keys the
+    and names after a form of address, whose gender and script are kept, with all other mentions
+    of these names in the document. ``secret`` keys the
     choice: with the same one, the same value is replaced alike in every run, unless it has to
     give way to another value. Texts without personal data, and null texts, stay as they are.
     """
@@ -199,7 +238,10 @@ def replace_private_data(docs: DataFrame, secret: str, id_column: str = "doc_id"
         return rows.select(*columns, F.size("found").alias("n_private"))
 
     clean = restored(marked.where(F.size("found") == 0), F.col("text"))
-    private = marked.where(F.size("found") > 0).withColumn("parts", F.transform("found", _parts))
+    private = marked.where(F.size("found") > 0).withColumn("names", _names(F.col("found")))
+    private = private.withColumn("pattern", _with_bare_names(F.col("names")))
+    private = private.withColumn("found", F.when(F.size("names") > 0, F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).otherwise(F.col("found")))
+    private = private.withColumn("parts", F.transform("found", lambda f: _parts(f, F.col("names"))))
     mentioned = private.select(F.col("id").alias("in_document"), F.explode(F.array_distinct(F.flatten("parts"))).alias("part"))
     mentioned = mentioned.where("part.kind != ''").select("in_document", "part.*").checkpoint()
     replacements = distinct_replacements(mentioned.select("kind", "value").distinct(), secret)
@@ -216,7 +258,7 @@ def replace_private_data(docs: DataFrame, secret: str, id_column: str = "doc_id"
 
     text = F.array_join(
         F.zip_with(
-            F.split("text", PRIVATE, -1), F.transform("parts", rendered), lambda before, other: F.concat(before, F.coalesce(other, F.lit("")))
+            F.split("text", F.col("pattern"), -1), F.transform("parts", rendered), lambda before, other: F.concat(before, F.coalesce(other, F.lit("")))
         ),
         "",
     )

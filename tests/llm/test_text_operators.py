@@ -151,6 +151,22 @@ def test_private_data_is_replaced_alike_everywhere(spark, docs, nothing):
     assert private_data.replace_private_data(nothing, "key").count() == 0
 
 
+def test_later_mentions_of_a_person_are_replaced_too(spark):
+    # Invented people and numbers.
+    texts = [
+        "Mr. John Doe called. Doe left. John Doe returned with Doe's Doebel.", "Frau Dr. Weber and Prof. Ann Lee; Lee said no.",
+        "Call 1-800-555-0100 now.", "Doe is no name here.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in private_data.replace_private_data(rows, "key").orderBy("doc_id").collect()]
+    given, family = re.match(r"Mr\. (\w+) (\w+) called", found[0]).groups()
+    assert given != "John" and family != "Doe"
+    assert found[0] == f"Mr. {given} {family} called. {family} left. {given} {family} returned with {family}'s Doebel."
+    first, ann, lee = re.match(r"Frau Dr\. (\w+) and Prof\. (\w+) (\w+);", found[1]).groups()
+    assert first != "Weber" and ann != "Ann" and lee != "Lee" and found[1].endswith(f"; {lee} said no.")
+    assert re.fullmatch(r"Call 1-\d{3}-\d{3}-\d{4} now\.", found[2]) and found[2] != texts[2] and found[3] == texts[3]
+
+
 def _element(tag: int, content: bytes) -> bytes:
     size = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
     return bytes([tag]) + size + content
