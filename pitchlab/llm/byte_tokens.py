@@ -42,6 +42,10 @@ class ByteTokenizer:
         """The ids of a text as unsigned 32-bit integers."""
         return self._encoding.encode_to_numpy(text, allowed_special="all")
 
+    def length(self, text: str) -> int:
+        """The number of ids of a text without special strings."""
+        return len(self._encoding.encode_ordinary(text))
+
 
 @lru_cache(maxsize=2)
 def byte_tokenizer(path: str) -> ByteTokenizer:
