@@ -23,8 +23,8 @@ def result_weight() -> Column:
     return hit + walk + F.when(C("PitchCall") == "HitByPitch", F.lit(ON_BASE_WEIGHT)).otherwise(F.lit(0.0))
 
 
-def pitch_values(pitches: DataFrame) -> DataFrame:
-    """``count_value`` and ``pitch_value`` of every pitch with a known count and pitch number.
+def pitch_values(pitches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``count_value`` and ``pitch_value`` of every pitch with a known count and pitch number, and the columns in ``keep``.
 
     A count is worth the mean result of the appearances that reach it; a pitch is worth the
     next pitch's count, or at the end the result, less its own count. Appearances in which a
@@ -34,7 +34,7 @@ def pitch_values(pitches: DataFrame) -> DataFrame:
     in_order = appearance.orderBy("PitchofPA")
     repeats = F.coalesce((C("PitchofPA") == F.lag("PitchofPA").over(in_order)).cast("int"), F.lit(0))
     valued = (
-        pitches.select("PitchUID", *APPEARANCE, "PitchofPA", "Balls", "Strikes", result_weight().alias("_weight"))
+        pitches.select(*dict.fromkeys(["PitchUID", *APPEARANCE, "PitchofPA", "Balls", "Strikes", *keep]), result_weight().alias("_weight"))
         .withColumn("_repeats", repeats)
         .withColumn("_result", F.sum("_weight").over(appearance))
         .withColumn("_repeats", F.max("_repeats").over(appearance))
@@ -44,4 +44,4 @@ def pitch_values(pitches: DataFrame) -> DataFrame:
     counts = valued.groupBy("Balls", "Strikes").agg(F.avg("_result").alias("count_value"))
     joined = valued.join(sized_for_broadcast(counts), ["Balls", "Strikes"])
     following = F.coalesce(F.lead("count_value").over(in_order), C("_result"))
-    return joined.select("PitchUID", "count_value", (following - C("count_value")).alias("pitch_value"))
+    return joined.select("PitchUID", "count_value", (following - C("count_value")).alias("pitch_value"), *keep)

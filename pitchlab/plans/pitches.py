@@ -11,7 +11,8 @@ from pitchlab.operators import players, values
 from pitchlab.operators.dimension import sized_for_broadcast
 from pitchlab.operators.filters import PitchFilter, roster
 from pitchlab.operators.history import corrections
-from pitchlab.operators.scoring import PredictOnly, TreeEnsemble, ZoneRuleSwingModel, ZoneRuleTakeModel, score_pitches, with_decision_value
+from pitchlab.operators.scoring import PredictOnly, ZoneRuleSwingModel, ZoneRuleTakeModel, score_pitches, with_decision_value
+from pitchlab.operators.training import stored_models
 from pitchlab.plans.base import current, dated
 from pitchlab.settings import HOME_ROSTER
 from pitchlab.schema import PITCH_LOG_COLUMNS
@@ -147,8 +148,7 @@ def unknown_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_scoring_trained_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every dated pitch with the trained take and swing regressors stored in ``model_nodes``."""
-    nodes = spark.read.parquet(table_path(data_dir, "model_nodes")).toPandas()  # two models, a few thousand nodes
-    take, swing = (TreeEnsemble(nodes[nodes["model"] == name]) for name in ("take", "swing"))
+    take, swing = stored_models(spark.read.parquet(table_path(data_dir, "model_nodes")))
     df = with_decision_value(score_pitches(E.nan_as_null(dated(spark, data_dir)), take, swing))
     return df.select("PitchUID", "take_dv", "swing_dv", "dv", "other_dv", "good_decision")
 
