@@ -106,6 +106,11 @@ def pct(num: Column, den: Column) -> Column:
     return F.try_divide((F.lit(100) * num).cast("double"), den)
 
 
+def pct_of_quotient(num: Column, den: Column) -> Column:
+    """num / den * 100, NULL over zero: pages round this product, which can differ from :func:`pct` in the last bit."""
+    return ratio(num, den) * F.lit(100.0)
+
+
 def pa() -> Column:
     return C("n_bipr") + C("n_k") + C("n_bb") + C("n_hbp")
 
@@ -147,13 +152,15 @@ def dv_plus_overall(baseline: float) -> Column:
     return F.lit(100.0) * (F.lit(100.0) * mean_dv()) / F.lit(baseline)
 
 
-def dv_plus_by_zone(zone: Column, baselines: dict[str, float], direct_zones: tuple[str, ...]) -> Column:
+def dv_plus_by_zone(
+    zone: Column, baselines: dict[str, float], direct_zones: tuple[str, ...], percent: Callable[[Column, Column], Column] = pct
+) -> Column:
     """Zone DV+: 100*m/b for zones where higher is better as is, else 100*(2b - m)/b."""
     b = None
     for name, value in baselines.items():
         b = F.when(zone == name, F.lit(value)) if b is None else b.when(zone == name, F.lit(value))
     m = F.lit(100.0) * mean_dv()
-    return F.when(zone.isin(*direct_zones), F.lit(100.0) * m / b).otherwise(F.lit(100.0) * (F.lit(2.0) * b - m) / b)
+    return F.when(zone.isin(*direct_zones), percent(m, b)).otherwise(percent(F.lit(2.0) * b - m, b))
 
 
 # Counts behind the hitting-and-discipline split tables.

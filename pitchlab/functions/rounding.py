@@ -1,9 +1,4 @@
-"""Display rounding: fixed decimals as C's printf prints them.
-
-``format_number`` with a pattern rounds the exact binary value of a double (half even on
-exact ties), which is what printf-style fixed formatting does; the result is cast back to
-a double and ``+ 0.0`` clears a negative zero.
-"""
+"""Display rounding: fixed decimals as C's printf prints them, from a double's exact binary value."""
 
 from __future__ import annotations
 
@@ -15,10 +10,20 @@ DISPLAY_DIGITS = {"pct": 1, "speed": 1, "angle": 1, "rate": 3, "dv_plus": 0}
 
 
 def fixed(c: Column, digits: int) -> Column:
-    """``c`` rounded to ``digits`` places as a double (NULL stays NULL)."""
-    pattern = "0" if digits == 0 else "0." + "0" * digits
-    text = F.call_function("format_number", c, F.lit(pattern))
-    return F.regexp_replace(text, ",", "").cast("double") + F.lit(0.0)
+    """``c`` rounded to ``digits`` places as a double, exact ties to the even digit (NULL stays NULL).
+
+    Scaling can round a value just beside a tie onto it. What the product lost, found by
+    multiplying the upper and the lower half of the value's bits apart, then tells the side.
+    """
+    size, scale = F.abs(c), F.lit(10.0**digits)
+    scaled = size * scale
+    upper = size * F.lit(134217729.0) - (size * F.lit(134217729.0) - size)  # 2^27 + 1 cuts 53 bits in two
+    lost = (upper * scale - scaled) + (size - upper) * scale
+    part = scaled % F.lit(1.0)
+    whole = scaled - part
+    up = (part > 0.5) | ((part == 0.5) & ((lost > 0) | ((lost == 0) & (whole % F.lit(2.0) == 1))))
+    rounded = (whole + F.when(up, F.lit(1.0)).otherwise(F.lit(0.0))) / scale
+    return F.when(c < 0, -rounded).otherwise(rounded) + F.lit(0.0)
 
 
 def display_kind(column: str) -> str | None:

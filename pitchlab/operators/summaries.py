@@ -9,6 +9,8 @@ data stay ordinary groups.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from pitchlab.schema import ATTACK_ZONES, DV_AVERAGE, DV_PLUS_DIRECT_ZONES, ZONE
 from pitchlab.settings import DEFAULT_GRADES, GradeThresholds
 
 C = F.col
+#: How a report takes a percentage from a count and its total.
+Percent = Callable[[Column, Column], Column]
 
 
 def grouped_counts(df: DataFrame, keys: list[str], counts: list[str], total_keys: list[str] | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ BATTED_BALL_COUNTS = [
 ]
 
 
-def batted_ball_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter")) -> DataFrame:
+def batted_ball_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter"), percent: Percent = M.pct) -> DataFrame:
     """Batted-ball results per hitter and pitch type, with an 'Overall' row per hitter.
 
     At-bats leave sacrifices out on pitch-type rows but count them on the overall row.
@@ -74,8 +78,8 @@ def batted_ball_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batte
         M.ratio(C("ev_sum"), C("ev_n")).alias("avg_ev"),
         M.ratio(C("la_sum"), C("la_n")).alias("avg_la"),
         M.ratio(C("n_hit"), C("n_inplay")).alias("babip"),
-        M.pct(C("n_hh_all"), C("n_inplay")).alias("hh_pct"),
-        M.pct(C("n_ss"), C("n_inplay")).alias("ss_pct"),
+        percent(C("n_hh_all"), C("n_inplay")).alias("hh_pct"),
+        percent(C("n_ss"), C("n_inplay")).alias("ss_pct"),
         M.ratio(C("n_hit"), ab).alias("avg"),
         obp.alias("obp"),
         slg.alias("slg"),
@@ -100,7 +104,7 @@ SWING_COUNTS = [
 ]
 
 
-def swing_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter")) -> DataFrame:
+def swing_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter"), percent: Percent = M.pct) -> DataFrame:
     """Plate-discipline rates per hitter and pitch type, with an 'Overall' row per hitter."""
     by = list(by)
     g = grouped_counts(enriched, by + ["TaggedPitchType"], SWING_COUNTS, total_keys=by)
@@ -109,16 +113,16 @@ def swing_table(enriched: DataFrame, by: list[str] = ("BatterTeam", "Batter")) -
         F.when(C("is_total"), F.lit("Overall")).otherwise(C("TaggedPitchType")).alias("pitch_type"),
         C("pitches"),
         M.pa().alias("pa"),
-        M.pct(C("n_sw3"), C("pitches")).alias("swing_pct"),
-        M.pct(C("n_called_strike"), C("pitches")).alias("called_strike_pct"),
-        M.pct(C("n_sw5_ozone"), C("n_ozone")).alias("chase_pct"),
-        M.pct(C("n_sw5_ozone_2k"), C("n_ozone_2k")).alias("chase2k_pct"),
-        M.pct(C("n_whiff"), C("n_sw5")).alias("whiff_pct"),
-        M.pct(C("n_izone"), C("pitches")).alias("iz_pct"),
-        M.pct(C("n_sw5_izone"), C("n_izone")).alias("iz_swing_pct"),
-        M.pct(C("n_whiff_izone"), C("n_sw5_izone")).alias("izw_pct"),
-        M.pct(C("n_k"), M.pa()).alias("k_pct"),
-        M.pct(C("n_bb"), M.pa()).alias("bb_pct"),
+        percent(C("n_sw3"), C("pitches")).alias("swing_pct"),
+        percent(C("n_called_strike"), C("pitches")).alias("called_strike_pct"),
+        percent(C("n_sw5_ozone"), C("n_ozone")).alias("chase_pct"),
+        percent(C("n_sw5_ozone_2k"), C("n_ozone_2k")).alias("chase2k_pct"),
+        percent(C("n_whiff"), C("n_sw5")).alias("whiff_pct"),
+        percent(C("n_izone"), C("pitches")).alias("iz_pct"),
+        percent(C("n_sw5_izone"), C("n_izone")).alias("iz_swing_pct"),
+        percent(C("n_whiff_izone"), C("n_sw5_izone")).alias("izw_pct"),
+        percent(C("n_k"), M.pa()).alias("k_pct"),
+        percent(C("n_bb"), M.pa()).alias("bb_pct"),
         C("is_total").alias("_total"),
     )
     return by_pitch_type_order(out, by)
@@ -136,6 +140,7 @@ def location_table(
     enriched: DataFrame,
     by: list[str] = ("BatterTeam", "Batter"),
     baselines: dict[str, float] = ZONE_DV_BASELINES,
+    percent: Percent = M.pct,
 ) -> DataFrame:
     """Results and zone DV+ per hitter and observed attack zone (no total row)."""
     by = list(by)
@@ -147,15 +152,15 @@ def location_table(
         C("attack_zone"),
         C("pitches"),
         M.pa().alias("pa"),
-        M.pct(C("n_sw5"), C("pitches")).alias("swing_pct"),
-        M.pct(C("n_whiff"), C("n_sw5")).alias("whiff_pct"),
-        M.pct(C("n_called_strike"), C("pitches")).alias("called_strike_pct"),
+        percent(C("n_sw5"), C("pitches")).alias("swing_pct"),
+        percent(C("n_whiff"), C("n_sw5")).alias("whiff_pct"),
+        percent(C("n_called_strike"), C("pitches")).alias("called_strike_pct"),
         M.ratio(C("n_hit"), ab).alias("avg"),
         obp.alias("obp"),
         slg.alias("slg"),
         (obp + slg).alias("ops"),
         M.woba().alias("woba"),
-        M.dv_plus_by_zone(C("attack_zone"), baselines, DV_PLUS_DIRECT_ZONES).alias("dv_plus"),
+        M.dv_plus_by_zone(C("attack_zone"), baselines, DV_PLUS_DIRECT_ZONES, percent).alias("dv_plus"),
     )
     return out.orderBy(*[F.asc_nulls_last(k) for k in by], zone_order(C("attack_zone")))
 

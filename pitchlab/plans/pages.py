@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.operators import charts, density, drilldown, summaries
+from pitchlab.operators import charts, density, display, drilldown, summaries
 from pitchlab.operators.filters import PitchFilter
 from pitchlab.plans.base import roster_pitches
 from pitchlab.session import storage_dir
@@ -53,6 +53,12 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
     return index
 
 
+def hitter_page_display(spark: SparkSession, data_dir: str, page_filter: PitchFilter | None = None) -> DataFrame:
+    """Every cell of the per-hitter page's three tables with the decimals that the page prints."""
+    page_filter = page_filter or PitchFilter.dashboard()
+    return display.hitter_page_cells(page_filter.apply(roster_pitches(spark, data_dir)))
+
+
 def hitter_report_tables(page_slice: DataFrame) -> dict[str, DataFrame]:
     """The per-hitter page's tables over an already filtered slice, for every hitter."""
     by = ["BatterTeam", "Batter"]
