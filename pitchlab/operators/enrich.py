@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.functions import dates, labels, zones
+from pitchlab.operators import store
 from pitchlab.operators.dedup import latest_by_key
 from pitchlab.operators.dimension import sized_for_broadcast, team_name_lookup, with_team_name
 from pitchlab.operators.scoring import score_pitches, with_decision_value
@@ -51,12 +54,17 @@ def invalid_dates(current: DataFrame) -> DataFrame:
     return with_game_date(current).filter(F.col("game_date").isNull()).select("PitchUID", "GameID", "Date")
 
 
-def require_valid_dates(current: DataFrame) -> None:
-    """Stop a strict load when any current pitch has an unparseable Date."""
-    bad = invalid_dates(current)
-    if not bad.isEmpty():
-        sample = [r.Date for r in bad.select("Date").distinct().limit(5).collect()]
-        raise ValueError(f"some pitch dates do not parse, e.g. {sample!r}")
+def quarantine_invalid_dates(current: DataFrame, path: str, strict: bool = False) -> DataFrame:
+    """Write the current pitches whose Date does not parse to ``path`` and return them.
+
+    They are counted while they are written. With ``strict`` a ValueError stops the load if there
+    are any; a lenient load goes on without them.
+    """
+    found = Observation()
+    invalid_dates(current).observe(found, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    if strict and found.get["rows"]:
+        raise ValueError(f"{found.get['rows']} pitch dates do not parse; see {path}")
+    return current.sparkSession.read.parquet(path)
 
 
 def nan_as_null(df: DataFrame, cols: list[str] = MEASUREMENT_COLUMNS) -> DataFrame:
@@ -114,3 +122,28 @@ def enrich(current: DataFrame, team_codes: DataFrame | None, take_model=None, sw
     if team_codes is not None:
         df = with_display_names(df, team_codes)
     return df
+
+
+def update_enriched(
+    spark: SparkSession, path: str, pitches: DataFrame, team_codes: DataFrame, take_model=None, swing_model=None, version: str = "ExportTime"
+) -> None:
+    """Bring the enriched table at ``path``, partitioned by year, up to date with ``pitches``.
+
+    These are current pitches, all or just some; those that the table already holds in the same
+    ``version`` change nothing. Only years that gain, lose or change a pitch are rewritten, the files
+    of all others stay. A pitch whose new Date does not parse leaves the table.
+    """
+    store.finish_write(spark, path, "year")
+    if not store.table_exists(spark, path):
+        store.replace_partitions(spark, path, enrich(pitches, team_codes, take_model, swing_model), [], "year")
+        return
+    stored = store.read_partitioned(spark, path, column="year")
+    known = stored.select("PitchUID", F.col(version).alias("_known"), F.col("year").alias("_year"))
+    # Found by key first, so that whole rows are read for the changed pitches only.
+    newer = F.col("_known").isNull() | (F.col(version) > F.col("_known"))
+    ids = pitches.select("PitchUID", version).join(known, "PitchUID", "left").where(newer).select("PitchUID", "_year")
+    ids = store.first_written(spark, f"{path}_changes/{uuid.uuid4().hex}", ids)
+    rows = enrich(pitches.join(ids, "PitchUID", "left_semi"), team_codes, take_model, swing_model)
+    years = store.partition_values(rows.select("year").union(ids.select("_year")), "year")
+    if years:
+        store.replace_groups(spark, path, rows, ids.select("PitchUID"), years, "year")

@@ -2,28 +2,47 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.functions import dates, labels, zones
 from pitchlab.operators import enrich as E
-from pitchlab.operators import players, values
+from pitchlab.operators import players, store, values
 from pitchlab.operators.dimension import sized_for_broadcast
 from pitchlab.operators.filters import PitchFilter, roster
 from pitchlab.operators.history import corrections
 from pitchlab.operators.scoring import PredictOnly, ZoneRuleSwingModel, ZoneRuleTakeModel, score_pitches, with_decision_value
 from pitchlab.operators.training import stored_models
 from pitchlab.plans.base import current, dated
-from pitchlab.settings import HOME_ROSTER
 from pitchlab.schema import PITCH_LOG_COLUMNS
+from pitchlab.session import scratch_path
+from pitchlab.settings import HOME_ROSTER
 from pitchlab.sources.tables import read_pitch_log, read_team_codes, table_path
 
 C = F.col
 
 
-def current_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of every pitch after re-exports and repeated loads, columns as stored."""
-    return current(spark, data_dir).select(*PITCH_LOG_COLUMNS)
+def current_pitches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Latest version of every pitch after re-exports and repeated loads, columns as stored.
+
+    Writes the table to ``path``, a new folder of the shared storage by default.
+    """
+    path = path or scratch_path(spark, f"current-pitches-{uuid.uuid4().hex}")
+    current(spark, data_dir).select(*PITCH_LOG_COLUMNS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def pitch_upsert_merge(spark: SparkSession, data_dir: str, since: str = "2024-01-01 00:00:00", path: str | None = None) -> DataFrame:
+    """Merge the exports from ``since`` (UTC) on into the stored table of the earlier ones, and return the table."""
+    path = path or scratch_path(spark, f"upsert-merge-{uuid.uuid4().hex}")
+    log = read_pitch_log(spark, data_dir)
+    later = C("ExportTime") >= F.lit(datetime.fromisoformat(since).replace(tzinfo=timezone.utc))
+    store.upsert(spark, path, log.where(~later))
+    store.upsert(spark, path, log.where(later))
+    return store.read_store(spark, path).select(*PITCH_LOG_COLUMNS)
 
 
 def pitch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +60,11 @@ def pitch_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.pitch_values(dated(spark, data_dir))
 
 
-def invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current pitches whose Date text does not parse (the load's quarantine)."""
-    return E.invalid_dates(current(spark, data_dir))
+def invalid_dates(spark: SparkSession, data_dir: str, strict: bool = False, path: str | None = None) -> DataFrame:
+    """Current pitches whose Date text does not parse, written to the quarantine table at ``path``
+    (a new folder of the shared storage by default). A ``strict`` load stops here if there are any."""
+    path = path or scratch_path(spark, f"invalid-dates-{uuid.uuid4().hex}")
+    return E.quarantine_invalid_dates(current(spark, data_dir), path, strict)
 
 
 def pitch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,10 +133,18 @@ def decision_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("PitchUID", "dv", "other_dv", "good_decision")
 
 
-def pitch_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched pitch table: the added columns with the key."""
-    df = E.enrich(current(spark, data_dir), read_team_codes(spark, data_dir))
-    return df.select("PitchUID", *E.ENRICHMENT_COLUMNS)
+def pitch_enrichment(spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Enriched pitch table: the added columns with the key.
+
+    Writes ``enriched_pitches``, partitioned by year, and ``invalid_dates``, the pitches left out,
+    below ``root`` (a new folder of the shared storage by default). With the root of an earlier run
+    only years with changed pitches are written anew. A ``strict`` run stops at invalid dates.
+    """
+    root = root or scratch_path(spark, f"enrichment-{uuid.uuid4().hex}")
+    pitches = current(spark, data_dir)
+    E.quarantine_invalid_dates(pitches, f"{root}/invalid_dates", strict)
+    E.update_enriched(spark, f"{root}/enriched_pitches", pitches, read_team_codes(spark, data_dir))
+    return store.read_partitioned(spark, f"{root}/enriched_pitches", column="year").select("PitchUID", *E.ENRICHMENT_COLUMNS)
 
 
 def hitter_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,36 @@
 """The scheduled end-to-end refresh.
 
-1. Parse the export files that no earlier run has loaded; rejected lines go to a quarantine
-   table, and records without a usable PitchUID to another (they cannot be merged by key).
-2. Merge the pitch log's rows since the last run, those of its last moment included, and the
-   new exports into the stored pitch table, newest export winning, rewriting only the game
-   days they touch. The files are listed with their load time after the merge.
-3. Validate dates on the merged table: unparseable rows are quarantined, and a strict
-   run stops before any report is built.
-4. Write the enriched pitch table, partitioned by year.
-5. Rebuild every report table from the written enriched table, so deduplication,
-   scoring and lookups run once per refresh, not once per report.
-
-Returns one row per written table with its row count.
+1. Load what arrived since the last run into the stored pitch table: new rows of the pitch log, and
+   export files by their first delivery. Rejected lines and records without a PitchUID are quarantined.
+2. Validate dates on the merged table: unparseable rows are quarantined, and a strict run stops
+   before any report is built.
+3. Carry the changed pitches into the enriched table, rewriting only the years they belong to.
+4. Rebuild the report tables from the enriched table, if any pitch changed.
+
+A run that was cut off leaves its changes open, and the next run works them off. Returns one row per
+written table with its row count.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.functions import labels
-from pitchlab.operators import drilldown, enrich as E, profiles as P, store, summaries as S
+from pitchlab.operators import drilldown, profiles as P, store, summaries as S
+from pitchlab.operators.dedup import latest_by_key
 from pitchlab.operators.dimension import team_name_lookup, with_team_name
+from pitchlab.operators.enrich import quarantine_invalid_dates, update_enriched
 from pitchlab.operators.filters import PitchFilter, in_scope, roster
+from pitchlab.plans.exports import load_news
 from pitchlab.plans.pages import at_bat_report_tables, hitter_report_tables, write_concurrently
-from pitchlab.session import storage_dir
+from pitchlab.session import scratch_path
 from pitchlab.settings import HOME_ROSTER, Roster
-from pitchlab.sources import exports
-from pitchlab.sources.tables import read_export_lines, read_pitch_log, read_team_codes
+from pitchlab.sources.tables import read_team_codes
 
 C = F.col
-#: Tables that every run adds the records of its new files to.
-EXPORT_QUARANTINE = ("quarantine/export_rejects", "quarantine/export_unkeyed")
 
 
 def report_tables(enriched: DataFrame, team_codes: DataFrame, spec: Roster = HOME_ROSTER) -> dict[str, DataFrame]:
@@ -75,79 +71,40 @@ def report_tables(enriched: DataFrame, team_codes: DataFrame, spec: Roster = HOM
 
 
 def daily_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    strict: bool = False,
-    export_time: Column | None = None,
-    take_model=None,
-    swing_model=None,
+    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False, take_model=None, swing_model=None
 ) -> DataFrame:
     """Run the refresh over ``data_dir`` writing under ``root`` (a fresh shared folder by default)."""
-    root = root or os.path.join(storage_dir(spark), f"refresh-{uuid.uuid4().hex[:12]}")
-
-    def path(name: str) -> str:
-        return os.path.join(root, name)
-
-    written: list[str] = []
-
-    def save(df: DataFrame, name: str, partition_by: str | None = None) -> None:
-        writer = df.write.mode("append" if name in EXPORT_QUARANTINE else "overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path(name))
-        written.append(name)
-
-    # 1. exports
-    lines, loaded_path = read_export_lines(spark, data_dir), path("loaded_files")
-    if store.is_complete(spark, loaded_path):
-        lines = lines.join(spark.read.parquet(loaded_path), "file_name", "left_anti")
-    parsed = exports.parse_export_lines(lines)
-    save(exports.rejected_records(parsed), "quarantine/export_rejects")
-    typed = exports.typed_records(parsed)
-    save(typed.filter(C("PitchUID").isNull()), "quarantine/export_unkeyed")
-    incoming = exports.as_pitch_log(typed.filter(C("PitchUID").isNotNull()), export_time)
-
-    # 2. merge
-    pitches_path = path("current_pitches")
-    log, times_path = read_pitch_log(spark, data_dir), path("loaded_until")
-    until = spark.read.parquet(times_path).agg(F.max("until")).first()[0] if store.is_complete(spark, times_path) else None
-    news = log if until is None else log.filter(C("ExportTime") >= F.lit(until))
-    latest = log.agg(F.max("ExportTime").alias("until")).first()
-    store.upsert(spark, pitches_path, news)
-    store.upsert(spark, pitches_path, incoming)
-    lines.select("file_name").distinct().withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(loaded_path)
-    spark.createDataFrame([latest], "until timestamp").write.mode("append").parquet(times_path)
-    written.append("current_pitches")
-    current = store.read_store(spark, pitches_path)
-
-    # 3. validate
-    save(E.invalid_dates(current), "quarantine/invalid_dates")
-    if strict and spark.read.parquet(path("quarantine/invalid_dates")).limit(1).count() > 0:
-        raise ValueError(f"pitch dates do not parse; see {path('quarantine/invalid_dates')}")
-
-    # 4. enrich
-    team_codes = read_team_codes(spark, data_dir)
-    save(E.enrich(current, team_codes, take_model, swing_model), "enriched_pitches", partition_by="year")
-    enriched = spark.read.parquet(path("enriched_pitches"))
-
-    # 5. reports: independent jobs, submitted side by side
+    root = root or scratch_path(spark, f"refresh-{uuid.uuid4().hex}")
+    load_news(spark, data_dir, root)
+    current = store.read_store(spark, f"{root}/current_pitches")
+    quarantine_invalid_dates(current, f"{root}/quarantine/invalid_dates", strict)
+
+    team_codes, enriched_path = read_team_codes(spark, data_dir), f"{root}/enriched_pitches"
+    noted, changed = store.open_changes(spark, f"{root}/current_pitches")
+    changed = None if changed is None else latest_by_key(changed.drop("before", store.PARTITION), "PitchUID", "version")
+    if changed is not None and not changed.isEmpty():
+        update_enriched(spark, enriched_path, changed, team_codes, take_model, swing_model, version="version")
+    enriched = store.read_partitioned(spark, enriched_path, column="year")
     tables = report_tables(enriched, team_codes)
+    if changed is not None and not changed.isEmpty():
 
-    def report_writer(df: DataFrame, name: str):
-        return lambda: df.write.mode("overwrite").parquet(path(name))
+        def report_writer(df: DataFrame, name: str):
+            return lambda: df.write.mode("overwrite").parquet(f"{root}/reports/{name}")
 
-    write_concurrently({n: report_writer(df, f"reports/{n}") for n, df in tables.items()})
-    written.extend(f"reports/{n}" for n in tables)
+        write_concurrently({n: report_writer(df, n) for n, df in tables.items()})
+    store.close_changes(spark, noted)
 
+    stored = {
+        "current_pitches": current,
+        "enriched_pitches": enriched,
+        "quarantine/invalid_dates": spark.read.parquet(f"{root}/quarantine/invalid_dates"),
+        "quarantine/export_rejects": spark.read.parquet(f"{root}/loads/*/export_rejects"),
+        "quarantine/export_unkeyed": spark.read.parquet(f"{root}/loads/*/export_unkeyed"),
+    } | {f"reports/{name}": spark.read.parquet(f"{root}/reports/{name}") for name in tables}
     counts: dict[str, int] = {}
 
     def counter(name: str):
-        def run() -> None:
-            stored = store.read_store(spark, pitches_path) if name == "current_pitches" else spark.read.parquet(path(name))
-            counts[name] = stored.count()
+        return lambda: counts.update({name: stored[name].count()})
 
-        return run
-
-    write_concurrently({n: counter(n) for n in written})
-    return spark.createDataFrame([(n, counts[n]) for n in written], "table string, rows long")
+    write_concurrently({name: counter(name) for name in stored})
+    return spark.createDataFrame([(name, counts[name]) for name in stored], "table string, rows long")

@@ -1,12 +1,12 @@
 """Page jobs and the daily refresh: they run end to end and agree with the single jobs."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from pitchlab.operators import store
 from pitchlab.plans import exports as export_jobs
-from pitchlab.operators import store
 from pitchlab.plans import pages, pitches, refresh
 
 
@@ -40,10 +40,11 @@ def test_daily_refresh_merges_exports_and_rebuilds_reports(spark, sf_small, tmp_
     summary = {r.table: r.rows for r in refresh.daily_refresh(spark, sf_small, root=root).collect()}
     assert summary["current_pitches"] >= summary["enriched_pitches"] > 0
     assert "reports/team_leaderboard" in summary and "quarantine/export_rejects" in summary
-    # the merged table holds every pitch of the log and every keyed export record, once
+    # the merged table holds every pitch of the log and every keyed record of a delivered file, once
     merged = store.read_store(spark, os.path.join(root, "current_pitches"))
     log_ids = pitches.current_pitches(spark, sf_small).select("PitchUID")
-    export_ids = export_jobs.export_ingest(spark, sf_small).filter("PitchUID IS NOT NULL").select("PitchUID")
+    delivered = spark.read.parquet(os.path.join(sf_small, "export_files.parquet")).select("file_name")
+    export_ids = export_jobs.export_ingest(spark, sf_small).filter("PitchUID IS NOT NULL").join(delivered, "file_name", "left_semi").select("PitchUID")
     assert merged.count() == log_ids.union(export_ids).distinct().count() == merged.select("PitchUID").distinct().count()
     # leaderboard from the refresh equals the single job once the export games are taken out
     board = spark.read.parquet(os.path.join(root, "reports/leaderboard_by_season"))
@@ -65,6 +66,14 @@ def _made_up_folder(spark, folder, dates):
     )
     spark.createDataFrame([("e/20250301-X-1.csv", 1, "PitchUID,Date,BatterTeam"), ("e/20250301-X-1.csv", 2, "900,3/1/2025,T0")],
                           "file_name string, line_no int, line string").write.parquet(os.path.join(folder, "export_lines.parquet"))
+    _deliver(spark, folder, "e/20250301-X-1.csv")
+
+
+def _deliver(spark, folder, name):
+    delivery = [(name, dt.datetime(2025, 3, 3), name[2:-4])]
+    spark.createDataFrame(delivery, "file_name string, ArrivalTime timestamp, GameID string").write.mode("append").parquet(
+        os.path.join(folder, "export_files.parquet")
+    )
 
 
 def test_strict_refresh_stops_on_bad_dates_and_lenient_refresh_quarantines_them(spark, tmp_path):
@@ -84,8 +93,6 @@ def test_strict_refresh_stops_on_bad_dates_and_lenient_refresh_quarantines_them(
 
 
 def test_later_refreshes_load_what_is_new_and_each_export_once(spark, tmp_path):
-    import datetime as dt
-
     from tests.rows import pitch_rows
 
     data, root = str(tmp_path / "data"), str(tmp_path / "root")
@@ -99,6 +106,7 @@ def test_later_refreshes_load_what_is_new_and_each_export_once(spark, tmp_path):
     spark.createDataFrame(lines, "file_name string, line_no int, line string").write.mode("append").parquet(
         os.path.join(data, "export_lines.parquet")
     )
+    _deliver(spark, data, "e/20250302-X-1.csv")
     for _ in range(2):
         refresh.daily_refresh(spark, data, root=root)
         pitches_now = {r.PitchUID: r.Outs for r in store.read_store(spark, os.path.join(root, "current_pitches")).collect()}

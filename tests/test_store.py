@@ -65,13 +65,47 @@ def test_a_pitch_that_moves_to_another_day_leaves_the_old_one_empty(spark, tmp_p
     store.upsert(spark, path, _rows(spark, [(1, "20250301-A-1", 1, "Out"), (2, "20250302-A-1", 1, "Out")]))
     store.upsert(spark, path, _rows(spark, [(1, "20250302-B-1", 2, "Out")]))
     assert _state(spark, path) == [(1, "20250302-B-1", 2, "Out"), (2, "20250302-A-1", 1, "Out")]
-    assert store.read_partitioned(spark, path, ["20250301"]).count() == 0
-
-
-def test_an_unfinished_version_is_not_read(spark, tmp_path):
-    path = tmp_path / "cut_short"
-    (path / "versions" / "000000000001-x").mkdir(parents=True)
-    assert not store.table_exists(spark, str(path))
-    store.upsert(spark, str(path), _rows(spark, [(1, "20250301-A-1", 1, "Out")]))
-    (path / "versions" / "000000000009-x").mkdir()
-    assert _state(spark, str(path)) == [(1, "20250301-A-1", 1, "Out")]
+    assert store.read_partitioned(spark, path, ["d20250301"]).count() == 0
+
+
+def test_changes_tell_where_a_pitch_stood_and_stands(spark, tmp_path):
+    path = str(tmp_path / "changes")
+    first = store.upsert(spark, path, _rows(spark, [(1, "20250301-A-1", 1, "Out"), (2, "20250302-A-1", 1, "Out")]))
+    assert {(r.PitchUID, r.before) for r in first.collect()} == {(1, None), (2, None)}
+    later = _rows(spark, [(1, "20250302-B-1", 2, "Out"), (2, "20250302-A-1", 1, "Out"), (3, "20250303-A-1", 1, "Out")])
+    changed = store.upsert(spark, path, later)
+    assert {(r.PitchUID, r.before and r.before.GameID) for r in changed.collect()} == {(1, "20250301-A-1"), (3, None)}
+    places = {(r.PitchUID, r.GameID, r.game_day, r.year) for r in store.places(changed).collect()}
+    assert places == {(1, "20250301-A-1", "d20250301", 2025), (1, "20250302-B-1", "d20250302", 2025), (3, "20250303-A-1", "d20250303", 2025)}
+
+
+def test_untouched_days_keep_their_files_and_a_repeated_load_writes_nothing(spark, tmp_path):
+    path, rows = tmp_path / "files", [(u, f"2025030{1 + u % 3}-T-1", 1, "Out") for u in range(9)]
+    store.upsert(spark, str(path), _rows(spark, rows))
+    before = {f: f.stat().st_mtime_ns for f in path.rglob("part-*")}
+    store.upsert(spark, str(path), _rows(spark, rows))
+    assert {f: f.stat().st_mtime_ns for f in path.rglob("part-*")} == before
+    store.upsert(spark, str(path), _rows(spark, [(1, "20250302-T-1", 5, "Single")]))
+    after = {f: f.stat().st_mtime_ns for f in path.rglob("part-*")}
+    assert {f for f in before if "d20250302" not in str(f)} == {f for f in after if "d20250302" not in str(f)} == before.keys() & after.keys()
+
+
+def test_a_write_that_was_cut_off_is_repeated(spark, tmp_path, monkeypatch):
+    import shutil
+
+    path = str(tmp_path / "cut")
+    store.upsert(spark, path, _rows(spark, [(1, "20250301-A-1", 1, "Out"), (2, "20250301-A-1", 1, "Out"), (3, "20250302-A-1", 1, "Out")]))
+
+    def cut_off(*args):
+        shutil.rmtree(f"{path}/game_day=d20250301")  # as if Spark stopped between removing and replacing a day
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_overwrite", cut_off)
+        try:
+            store.upsert(spark, path, _rows(spark, [(1, "20250301-A-1", 2, "Single")]))
+        except RuntimeError:
+            pass
+    store.upsert(spark, path, _rows(spark, [(4, "20250303-A-1", 1, "Out")]))
+    want = [(1, "20250301-A-1", 2, "Single"), (2, "20250301-A-1", 1, "Out"), (3, "20250302-A-1", 1, "Out"), (4, "20250303-A-1", 1, "Out")]
+    assert _state(spark, path) == want
