@@ -41,6 +41,7 @@ class PitchFilter:
     hit_types: tuple[str, ...] | None = None
     balls: tuple[int, ...] | None = None
     strikes: tuple[int, ...] | None = None
+    batters: tuple[str, ...] | None = None
 
     @classmethod
     def dashboard(cls) -> PitchFilter:
@@ -68,21 +69,31 @@ class PitchFilter:
             ("TaggedHitType", self.hit_types),
             ("Balls", self.balls),
             ("Strikes", self.strikes),
+            ("Batter", self.batters),
         ):
             if values is not None:
                 cond = cond & (F.coalesce(F.col(col).isin(*values), F.lit(False)) if values else F.lit(False))
         return cond
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        out = df.filter(self._membership())
+    def condition(self) -> Column:
+        """Whether a pitch passes; never NULL."""
         if self.dates is None:
-            return out
+            return self._membership()
         if self.dates == "observed":
             # The input's own first and last dates bound every dated row, so the
             # observed range only removes rows without a date; no extra pass needed.
-            return out.filter(F.col("game_date").isNotNull())
-        first, last = self.dates
-        return out.filter(F.col("game_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last))))
+            return self._membership() & F.col("game_date").isNotNull()
+        first, last = (F.to_date(F.lit(day)) for day in self.dates)
+        return self._membership() & F.coalesce(F.col("game_date").between(first, last), F.lit(False))
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        return df.filter(self.condition())
+
+
+def selected(df: DataFrame, selections: dict[str, PitchFilter]) -> DataFrame:
+    """Each pitch once for every selection that it passes, named in the column ``selection``; one pass for all."""
+    names = [F.when(chosen.condition(), F.lit(name)) for name, chosen in selections.items()]
+    return df.withColumn("selection", F.explode(F.array_compact(F.array(*names))))
 
 
 def drill(df: DataFrame, batter: str | None = None, game_date: str | None = None, at_bat_id: str | None = None) -> DataFrame:

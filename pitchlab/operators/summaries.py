@@ -26,9 +26,10 @@ Percent = Callable[[Column, Column], Column]
 def grouped_counts(df: DataFrame, keys: list[str], counts: list[str], total_keys: list[str] | None = None) -> DataFrame:
     """Counts per ``keys``; with ``total_keys``, also one total row per ``total_keys`` group.
 
-    Adds ``is_total`` (true on total rows) when totals are requested.
+    Adds ``is_total`` (true on total rows) when totals are requested. ``df`` holds pitches, or counts
+    of pitches by finer keys, which add up to the same; every report so works on either.
     """
-    aggs = M.count_aggregates(counts)
+    aggs = M.merge_aggregates(counts) if "pitches" in df.columns else M.count_aggregates(counts)
     if total_keys is None:
         return df.groupBy(*keys).agg(*aggs)
     detail = [k for k in keys if k not in total_keys]

@@ -5,7 +5,8 @@
 2. Validate dates on the merged table: unparseable rows are quarantined, and a strict run stops
    before any report is built.
 3. Carry the changed pitches into the enriched table, rewriting only the years they belong to.
-4. Rebuild the report tables from the enriched table, if any pitch changed.
+4. Bring the hitter tables and season leaderboards up to date for the hitters and seasons that
+   changed, and rebuild the other report tables, if any pitch changed.
 
 A run that was cut off leaves its changes open, and the next run works them off. Returns one row per
 written table with its row count.
@@ -14,6 +15,7 @@ written table with its row count.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +26,12 @@ from pitchlab.operators.dedup import latest_by_key
 from pitchlab.operators.dimension import team_name_lookup, with_team_name
 from pitchlab.operators.enrich import quarantine_invalid_dates, update_enriched
 from pitchlab.operators.filters import PitchFilter, in_scope, roster
+from pitchlab.operators.stored_reports import REPORTS, read_report, update_reports
 from pitchlab.plans.exports import load_news
 from pitchlab.plans.pages import at_bat_report_tables, hitter_report_tables, write_concurrently
 from pitchlab.session import scratch_path
 from pitchlab.settings import HOME_ROSTER, Roster
-from pitchlab.sources.tables import read_team_codes
+from pitchlab.sources.tables import read_pitch_log, read_team_codes
 
 C = F.col
 
@@ -81,12 +84,14 @@ def daily_refresh(
 
     team_codes, enriched_path = read_team_codes(spark, data_dir), f"{root}/enriched_pitches"
     noted, changed = store.open_changes(spark, f"{root}/current_pitches")
-    changed = None if changed is None else latest_by_key(changed.drop("before", store.PARTITION), "PitchUID", "version")
-    if changed is not None and not changed.isEmpty():
-        update_enriched(spark, enriched_path, changed, team_codes, take_model, swing_model, version="version")
+    news = changed is not None and not changed.isEmpty()
+    if news:
+        latest = latest_by_key(changed.drop("before", store.PARTITION), "PitchUID", "version")
+        update_enriched(spark, enriched_path, latest, team_codes, take_model, swing_model, version="version")
     enriched = store.read_partitioned(spark, enriched_path, column="year")
-    tables = report_tables(enriched, team_codes)
-    if changed is not None and not changed.isEmpty():
+    tables = {name: table for name, table in report_tables(enriched, team_codes).items() if name not in REPORTS}
+    if news:
+        update_reports(spark, f"{root}/reports", enriched, changed)
 
         def report_writer(df: DataFrame, name: str):
             return lambda: df.write.mode("overwrite").parquet(f"{root}/reports/{name}")
@@ -100,7 +105,9 @@ def daily_refresh(
         "quarantine/invalid_dates": spark.read.parquet(f"{root}/quarantine/invalid_dates"),
         "quarantine/export_rejects": spark.read.parquet(f"{root}/loads/*/export_rejects"),
         "quarantine/export_unkeyed": spark.read.parquet(f"{root}/loads/*/export_unkeyed"),
-    } | {f"reports/{name}": spark.read.parquet(f"{root}/reports/{name}") for name in tables}
+    }
+    stored |= {f"reports/{name}": spark.read.parquet(f"{root}/reports/{name}") for name in tables}
+    stored |= {f"reports/{name}": read_report(spark, f"{root}/reports", name) for name in REPORTS}
     counts: dict[str, int] = {}
 
     def counter(name: str):
@@ -108,3 +115,21 @@ def daily_refresh(
 
     write_concurrently({name: counter(name) for name in stored})
     return spark.createDataFrame([(name, counts[name]) for name in stored], "table string, rows long")
+
+
+def apply_exports(spark: SparkSession, root: str, exports: DataFrame) -> DataFrame:
+    """Merge rows of the pitch log into the tables below ``root`` and return the report rows that this changes."""
+    changed = store.upsert(spark, f"{root}/current_pitches", exports)
+    update_enriched(spark, f"{root}/enriched_pitches", changed.drop("before", store.PARTITION), None)
+    enriched = store.read_partitioned(spark, f"{root}/enriched_pitches", column="year")
+    return update_reports(spark, f"{root}/reports", enriched, changed)
+
+
+def report_refresh(spark: SparkSession, data_dir: str, since: str = "2025-04-09 00:00:00", root: str | None = None) -> DataFrame:
+    """Store the hitter tables and season leaderboards of the exports before ``since`` (UTC), then bring
+    them up to date with the later ones, and list the report rows that those changed."""
+    root = root or scratch_path(spark, f"report-refresh-{uuid.uuid4().hex}")
+    log = read_pitch_log(spark, data_dir)
+    later = C("ExportTime") >= F.lit(datetime.fromisoformat(since).replace(tzinfo=timezone.utc))
+    apply_exports(spark, root, log.where(~later))
+    return apply_exports(spark, root, log.where(later))
