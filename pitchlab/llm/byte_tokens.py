@@ -21,12 +21,14 @@ def _byte_letters() -> dict[str, int]:
 class ByteTokenizer:
     """Ids as the ``tokenizers`` library gives them for the same file without added special tokens.
 
-    The file's vocabulary is run by ``tiktoken``, which is several times faster on whole texts.
+    The file's vocabulary is run by ``tiktoken``, which is several times faster on whole texts. It
+    gives up on white space of about a million characters; such texts are left to ``tokenizers``.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
+        self._path = path
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         letters = _byte_letters()
@@ -40,7 +42,12 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
-        return self._encoding.encode_to_numpy(text, allowed_special="all")
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            return np.array(Tokenizer.from_file(self._path).encode(text, add_special_tokens=False).ids, np.uint32)
 
     def length(self, text: str) -> int:
         """The number of ids of a text without special strings."""

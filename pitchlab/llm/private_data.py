@@ -24,8 +24,8 @@ PERSON = rf"(?<![\p{{L}}\p{{N}}]){TITLES}{NAME}(?: {NAME})?"
 NAME_KINDS = ("male", "female", "given", "family")
 
 PATTERNS = (
-    # Email addresses, tried only from the start of a run of their characters.
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    # Email addresses, tried only from the start of a run of their characters, which holds a letter or digit.
+    r"(?<![\p{L}\p{N}._%+-])(?=[._%+-]*+[\p{L}\p{N}])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     # IPv4 addresses.
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     # International bank account numbers.
@@ -159,8 +159,14 @@ def _replacement(secret: str) -> Column:
 
     cyrillic = value.rlike(r"\p{IsCyrillic}")
 
+    def longer(values: tuple[str, ...] | str, after: int) -> Column:
+        """One more value for every attempt beyond ``after``, so that free replacements never run out."""
+        places = F.sequence(F.lit(after + 1), F.greatest(F.col("attempt"), F.lit(after + 1)))
+        added = F.array_join(F.transform(places, lambda k: pick(values, 9 + 2 * (k - after - 1))), "")
+        return F.when(F.col("attempt") > after, added).otherwise("")
+
     def built(syllables: tuple[str, ...]) -> Column:
-        more = F.when(F.col("attempt") > 2, pick(syllables, 9)).otherwise("")
+        more = longer(syllables, 2)
         return F.initcap(F.concat(*(pick(syllables, k) for k in (3, 5, 7)), more))
 
     family = F.when(cyrillic, built(SYLLABLES_CYRILLIC)).otherwise(built(SYLLABLES))
@@ -170,11 +176,12 @@ def _replacement(secret: str) -> Column:
     shaped_name = F.when(kind == "family", family).otherwise(given)
     shaped_name = F.when(value == F.upper(value), F.upper(shaped_name)).otherwise(shaped_name)
 
-    # Numbers of an address keep their length and stay below 200.
+    # Numbers of an address stay below 200, and keep their length while there are enough of it.
+    short = F.col("attempt") <= 6
     octets = F.transform(
         F.split(value, r"\."),
-        lambda part, at: F.when(F.length(part) == 1, draw(at, 10))
-        .when(F.length(part) == 2, 10 + draw(at, 90))
+        lambda part, at: F.when(short & (F.length(part) == 1), draw(at, 10))
+        .when(short & (F.length(part) == 2), 10 + draw(at, 90))
         .otherwise(100 + draw(at, 100))
         .cast("string"),
     )
@@ -189,21 +196,22 @@ def _replacement(secret: str) -> Column:
         F.pmod(_checksum(digits(value)) - _checksum(digits(opened)), F.lit(10)).cast("string"),
     )
     ending = F.regexp_extract(value, r"\.[^.]*$", 0)
-    email = F.concat(reshaped(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), F.lit(0)), ending)
+    email = F.concat(longer(LOWER, 3), reshaped(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), F.lit(0)), ending)
     return (
         F.when(kind.isin(*NAME_KINDS), shaped_name)
         .when(kind == "email", email)
         .when(kind == "address", F.array_join(octets, "."))
         .when(kind == "card", card)
         .when(kind == "account", reshaped(value, F.lit(2)))
-        .otherwise(reshaped(value, F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}|\d{1,3}[ .-](?=\d{3}[ .-]\d{3}[ .-]))", 0))))
+        .otherwise(F.concat(reshaped(value, F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}|\d{1,3}[ .-](?=\d{3}[ .-]\d{3}[ .-]))", 0))), longer("0123456789", 6)))
     )
 
 
 def distinct_replacements(values: DataFrame, secret: str) -> DataFrame:
     """Replacements for different (kind, value) rows; none occurs twice or is a value itself.
 
-    Values that collide draw again until none is left; the first in order keeps its draw.
+    Values that collide draw again until none is left; the first in order keeps its draw. Later
+    draws are longer, so this ends however many values there are.
     """
     drawn = values.select("kind", "value", F.lit(0).alias("attempt")).withColumn("other", _replacement(secret)).checkpoint()
     real = values.select(F.col("value").alias("other"), F.lit(True).alias("real")).distinct()

@@ -167,6 +167,33 @@ def test_later_mentions_of_a_person_are_replaced_too(spark):
     assert re.fullmatch(r"Call 1-\d{3}-\d{3}-\d{4} now\.", found[2]) and found[2] != texts[2] and found[3] == texts[3]
 
 
+def test_replacements_never_run_out(spark):
+    # Invented values: more names than three syllables make, every one-digit address, and signs alone.
+    names = [("family", "".join(chr(97 + k // 26**p % 26) for p in range(5)).title()) for k in range(100_000)]
+    addresses = [("address", ".".join(f"{k:04}")) for k in range(10_000)]
+    mails = [("email", f"{a}@{b}.example") for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    rows = spark.createDataFrame(names + addresses + mails, "kind string, value string")
+    found = private_data.distinct_replacements(rows, "key").collect()
+    assert len({r.other for r in found}) == len(found) == 110_676 and not {r.other for r in found} & {r.value for r in found}
+    signs = spark.createDataFrame([(1, "---@---.-- and a--@b.c0")], "doc_id long, text string")
+    (row,) = private_data.replace_private_data(signs, "key").collect()
+    assert re.fullmatch(r"---@---\.-- and [a-z]--@[a-z]\.c0", row.text) and row.n_private == 1
+
+
+def test_very_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("byte_bpe_50k.json")
+    texts = [" " * 2_000_000, "\n" * 2_000_000 + "end"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = {0: b"", 1: b""}
+    for piece in packing.pack_documents(rows, path).orderBy("doc_id", "start").collect():
+        ids[piece.doc_id] += piece.ids
+    for k, text in enumerate(texts):
+        want = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 0]
+        assert ids[k] == b"".join(i.to_bytes(4, "little") for i in want)
+
+
 def _element(tag: int, content: bytes) -> bytes:
     size = bytes([len(content)]) if len(content) < 128 else b"\x82" + len(content).to_bytes(2, "big")
     return bytes([tag]) + size + content
