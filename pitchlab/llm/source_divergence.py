@@ -30,6 +30,8 @@ TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 COUNTED_AT_ONCE = 500_000
 #: Sources that one task compares with all others of a language at a time.
 SOURCES_AT_ONCE = 256
+#: Tasks that share the first merge of one source's remaining terms.
+MERGE_PARTS = 64
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,6 +228,8 @@ def source_divergence(docs: DataFrame, least_documents: int = 30, top: int = 50)
     pairs = pairs.union(pairs.select("lang", "item", "source", "value")).withColumn("part", F.lit("pair"))
 
     few = held.select("lang", "source", "term", "count", "total").mapInArrow(_skyband(top), held.select("lang", "source", "term", "count", "total").schema)
+    # Merged in two steps, so that no task takes in what all partitions kept of one source.
+    few = few.repartition("lang", "source", F.pmod(F.xxhash64("term"), F.lit(MERGE_PARTS))).mapInArrow(_skyband(top), few.schema)
     few = few.repartition("lang", "source").mapInArrow(_skyband(top), few.schema)
     here = _share(F.col("count"), F.col("size"), F.col("terms"))
     usual = _share(F.col("total"), F.col("lang_size"), F.col("terms"))
