@@ -19,6 +19,8 @@ ROWS_PER_PARTITION = 2000
 SAMPLE_PER_PARTITION = 64
 #: Vectors and queries that meet in one task at a time.
 BLOCK_ROWS, BLOCK_QUERIES = 20_000, 5_000
+#: Queries whose true neighbours tell how far a search has to go.
+TRIAL_QUERIES = 256
 
 
 def neighbour_graph(vectors: np.ndarray, neighbours: int) -> np.ndarray:
@@ -74,6 +76,13 @@ class Router:
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
+    def ranked(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's partitions, most probable first, and the probability of all those before each."""
+        chance = self.probabilities(vectors)
+        order = np.argsort(-chance, axis=1, kind="stable")
+        sums = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
+        return order, np.c_[np.zeros(len(sums)), sums[:, :-1]]
+
 
 def learn_router(vectors: np.ndarray, parts: int, seed: int = 7) -> Router:
     """Partition the neighbour graph of a sample, and learn from it where each vector's neighbours lie."""
@@ -98,20 +107,61 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
 
 
-def _routes(router: Router, count: int) -> Callable:
+def _routes(router: Router, reach: float) -> Callable:
+    """Partitions in order of probability, until those before the next one exceed ``reach`` together."""
+
     @F.arrow_udf("array<int>")
     def routes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             if not len(vectors):
                 yield pa.array([], pa.list_(pa.int32()))
                 continue
-            chance = router.probabilities(_matrix(vectors))
-            best = np.argsort(-chance, axis=1, kind="stable")[:, :count].astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(np.arange(len(best) + 1) * best.shape[1], pa.int32()), pa.array(best.ravel()))
+            order, before = router.ranked(_matrix(vectors))
+            near = before <= reach
+            ends = np.r_[0, np.cumsum(near.sum(axis=1))]
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(order[near], pa.int32()))
 
     return routes
 
 
+def _nearest_parts(ids: np.ndarray, wanted: np.ndarray, top: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The partitions of the ``top`` rows nearest to each of a few queries, among the rows of one task."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, parts = np.full((len(ids), top), -np.inf), np.zeros((len(ids), top), np.int32)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            scores = wanted @ _matrix(batch["vector"]).T
+            scores[ids[:, None] == batch["id"].to_numpy()] = -np.inf
+            scores = np.c_[best, scores]
+            own = np.broadcast_to(batch["part"].to_numpy(), (len(ids), batch.num_rows))
+            kept = np.argpartition(-scores, top - 1, axis=1)[:, :top]
+            best, parts = np.take_along_axis(scores, kept, axis=1), np.take_along_axis(np.c_[parts, own], kept, axis=1)
+        query, place = np.nonzero(best > -np.inf)
+        yield pa.record_batch({"query": pa.array(query, pa.int32()), "score": best[query, place], "part": parts[query, place]})
+
+    return nearest
+
+
+def needed_reach(router: Router, filed: DataFrame, trial: pa.Table, top: int, recall: float) -> float:
+    """How much probability a search has to cover to find the share ``recall`` of the trial queries' true neighbours.
+
+    The few trial queries are compared with every filed vector.
+    """
+    if not trial.num_rows:
+        return 1.0
+    ids, wanted = trial["id"].to_numpy(), _matrix(trial["vector"].combine_chunks())
+    near = filed.select("id", "vector", "part").mapInArrow(_nearest_parts(ids, wanted, top), "query int, score double, part int")
+    best = F.slice(F.sort_array(F.collect_list(F.struct("score", "part")), asc=False), 1, top)
+    found = near.groupBy("query").agg(best.alias("best")).select("query", F.explode("best.part").alias("part")).toArrow()
+    if not found.num_rows:
+        return 1.0
+    order, before = router.ranked(wanted)
+    missed = np.take_along_axis(before, np.argsort(order, axis=1), axis=1)[found["query"].to_numpy(), found["part"].to_numpy()]
+    return float(np.quantile(missed, recall, method="higher")) + 1e-9
+
+
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -144,15 +194,17 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     top: int = 20,
-    probes: int = 8,
+    recall: float = 0.95,
     rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """The ``top`` vectors with the largest inner product for each query, other than the query itself.
 
     A neighbour graph of at most ``SAMPLE`` vectors is cut into balanced partitions, a small
     classifier learns them, and every vector is filed under its most probable one. A query is
-    compared with all vectors of its ``probes`` most probable partitions; a crowded partition
-    is searched in blocks. Equal scores are ordered by the smaller id. Vectors that are null,
+    compared with all vectors of its most probable partitions; a crowded partition is searched
+    in blocks. How many partitions are probable enough is measured: ``TRIAL_QUERIES`` queries
+    that the classifier has not seen are compared with all vectors, and the search goes as far
+    as it must to find the share ``recall`` of their neighbours. Equal scores are ordered by the smaller id. Vectors that are null,
     zero, or hold null or non-finite components take no part, nor do those of another length
     than most. Ids are integers, one per vector. Returns query_id, rank (from 1), vec_id, score.
     """
@@ -177,8 +229,13 @@ def nearest_neighbours(
     parts = max(1, min(total // rows_per_partition, len(known) // SAMPLE_PER_PARTITION))
     router = learn_router(known, parts)
 
-    filed = rows.withColumn("part", F.element_at(_routes(router, 1)("vector"), 1))
-    sent = asked.withColumn("part", F.explode(_routes(router, min(probes, parts))("vector")))
+    filed = rows.withColumn("part", F.element_at(_routes(router, 0.0)("vector"), 1))
+    reach = 0.0
+    if parts > 1:
+        unseen = asked.where(~hashed) if share < 1 else asked
+        trial = unseen.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(TRIAL_QUERIES).toArrow()
+        reach = needed_reach(router, filed, trial, top, recall)
+    sent = asked.withColumn("part", F.explode(_routes(router, reach)("vector")))
     # One row for each partition, of which there are at most SAMPLE / SAMPLE_PER_PARTITION.
     blocks = F.broadcast(
         filed.groupBy("part")

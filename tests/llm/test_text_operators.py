@@ -284,6 +284,37 @@ def test_nearest_vectors(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_nearest_vectors_over_many_partitions(spark, monkeypatch):
+    import numpy as np
+
+    from pitchlab.llm import neighbours
+
+    reaches = []
+    measured = neighbours.needed_reach
+
+    def noted(router, filed, trial, *rest):
+        reach = measured(router, filed, trial, *rest)
+        _, before = router.ranked(np.array(trial["vector"].to_pylist()))
+        reaches.append(((before <= reach).sum(axis=1).mean(), before.shape[1]))
+        return reach
+
+    monkeypatch.setattr(neighbours, "SAMPLE", 2600)
+    monkeypatch.setattr(neighbours, "needed_reach", noted)
+    rng = np.random.default_rng(8)
+    # Made-up vectors in loose groups, with one column whose name the operator uses itself.
+    vectors = rng.standard_normal((40, 12))[rng.integers(0, 40, 6000)] + 0.6 * rng.standard_normal((6000, 12))
+    table = spark.createDataFrame([(k, v.tolist(), "x") for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, part string")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), rows_per_partition=100).toPandas()
+    mine = found.groupby("query_id").vec_id.agg(set)
+    hits = 0
+    for query in range(0, 6000, 20):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(mine[query] & set(np.argsort(-scores)[:20].tolist()))
+    [(searched, parts)] = reaches
+    assert hits >= 0.9 * 300 * 20 and parts > 30 and searched < parts / 2
+
+
 def test_digest_columns_follow_the_operators(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
