@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -9,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.llm.tables import read_table
-from pitchlab.session import storage_dir
+from pitchlab.session import scratch_path
 
-#: About how many labelled documents the classifiers learn from at most, and how many others.
+#: About how many labels the classifiers learn from at most.
 SAMPLE = 20_000
 WORD_FEATURES = 1 << 14
 CONFIDENT = 0.97
+#: Most weight of all unlabelled documents together, as a share of that of the labelled ones.
 PSEUDO_WEIGHT = 0.5
 ROUNDS = 2
 #: Layout of the page: length, line length, and shares of capitals, signs, digits and different words.
@@ -51,9 +54,9 @@ def with_views(docs: DataFrame, text_column: str = "text", page_columns: tuple[s
 
 
 def _fitted(rows: DataFrame, view: str, label: Column, weight: Column) -> LogisticRegressionModel:
-    learner = LogisticRegression(
-        featuresCol=view, labelCol="target", weightCol="weight", regParam=0.002, maxIter=12, predictionCol="", rawPredictionCol=""
-    )
+    # Of the many words only a few tell; an absolute penalty drops the others.
+    penalty = {"regParam": 0.005, "elasticNetParam": 1.0, "maxIter": 20} if view == "word_view" else {"regParam": 0.002, "maxIter": 12}
+    learner = LogisticRegression(featuresCol=view, labelCol="target", weightCol="weight", predictionCol="", rawPredictionCol="", **penalty)
     return learner.fit(rows.select(view, label.cast("double").alias("target"), weight.alias("weight")).where("target is not null"))
 
 
@@ -77,19 +80,14 @@ def judge_documents(
 ) -> DataFrame:
     """Add the chances that a document is good: ``word_score``, ``page_score`` and, of both, ``quality``.
 
-    ``labels`` has the id and ``good`` (1 or 0) of some documents. All labelled documents are
-    used, or about half of ``sample`` of a kind that has more, weighted by the kind's number;
-    about ``sample`` others are drawn. One classifier sees only the words, one only the page's
+    ``labels`` has the id and ``good`` (1 or 0) of some documents. All labels are used, or about
+    half of ``sample`` of a kind that has more, weighted by the kind's number; documents whose
+    labels are not drawn count as unlabelled. One classifier sees only the words, one only the page's
     data and layout; in each round, every unlabelled document of which one view is confident is
     a further example for the other. A held-out fifth of the labels calibrates both scores into
     one. Every document is scored on its whole text; nulls count as empty. Without labels of
     both kinds, all scores are the share of good labels, or 1 if there are none.
     """
-    storage_dir(docs.sparkSession)
-
-    def drawn(share: Column | float, *columns: str) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(1_000_000)) < share * F.lit(1_000_000)
-
     known = labels.where("good is not null").groupBy(id_column).agg(F.min("good").cast("int").alias("good"))
     known = known.join(docs.select(id_column), id_column, "left_semi")
     counts = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
@@ -99,13 +97,16 @@ def judge_documents(
     shares = {kind: min(1.0, sample / 2 / count) for kind, count in counts.items()}
     mean = sum(counts.values()) / sum(shares[kind] * count for kind, count in counts.items())
     share = F.when(F.col("good") == 1, shares[1]).otherwise(shares[0])
-    few = F.broadcast(known.where(drawn(share, id_column)).withColumn("label_weight", 1 / share / mean))  # about sample rows at most
-
-    others = docs.where(drawn(min(1.0, sample / docs.count()), id_column, text_column)).join(known, id_column, "left_anti")
-    chosen = docs.join(few, id_column, "left_semi").select(docs.columns).unionByName(others.select(docs.columns))
-    rows = with_views(chosen, text_column, page_columns).withColumn(id_column, F.col("row")[id_column]).join(few, id_column, "left")
-    rows = rows.withColumn("held_out", F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(5)) == 0)
-    rows = rows.select("word_view", "page_view", "good", "label_weight", "held_out").repartition(4).checkpoint()
+    drawn = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < share * 1_000_000
+    few = F.broadcast(known.where(drawn).withColumn("label_weight", 1 / share / mean))  # about sample rows at most
+
+    views = with_views(docs, text_column, page_columns).select(F.col("row")[id_column].alias(id_column), "word_view", "page_view")
+    held_out = F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(5)) == 0
+    stored = scratch_path(docs.sparkSession, f"views-{uuid.uuid4().hex[:12]}")
+    views.join(few, id_column, "left").withColumn("held_out", held_out).drop(id_column).write.parquet(stored)
+    rows = docs.sparkSession.read.parquet(stored)
+    labelled, unlabelled = rows.select(F.count("good"), F.count_if(F.isnull("good"))).first()
+    pseudo_weight = PSEUDO_WEIGHT * min(1.0, labelled / max(unlabelled, 1))
     if rows.where("good is not null and not held_out").select("good").distinct().count() < 2:
         rows = rows.withColumn("held_out", F.lit(False))  # too few labels to hold any out
 
@@ -120,7 +121,7 @@ def judge_documents(
             sure = F.when(F.col(by) >= CONFIDENT, 1).when(F.col(by) <= 1 - CONFIDENT, 0)
             return F.when(F.col("good").isNotNull(), own).otherwise(sure)
 
-        weight = F.when(F.col("good").isNotNull(), F.col("label_weight")).otherwise(PSEUDO_WEIGHT)
+        weight = F.when(F.col("good").isNotNull(), F.col("label_weight")).otherwise(pseudo_weight)
         word_model, page_model = (
             _fitted(guessed, "word_view", taught("by_page"), weight),
             _fitted(guessed, "page_view", taught("by_words"), weight),

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import json
 import os
+import random
 import re
 
 import pytest
@@ -261,6 +262,22 @@ def test_few_labels_in_a_large_table_are_all_used(spark):
     assert len(judged) == 4000 and sum((r.quality >= 0.5) == (r.doc_id % 3 != 0) for r in judged) >= 3900
 
 
+def test_quality_finds_single_bad_words_in_documents_it_has_not_seen(spark):
+    rng = random.Random(4)
+    # Made-up documents of random words; every fifth holds one word that marks it as bad.
+    texts = []
+    for k in range(1500):
+        words = ["".join(rng.choices("abcdefgh", k=rng.choice((2, 2, 3)))) for _ in range(60)]
+        texts.append(" ".join(words + [rng.choice(("vilex", "crudex", "nastyx"))] * (k % 5 == 0)))
+    rows = [(k, t, "en", "s") for k, t in enumerate(texts)] + [(None, None, None, None), (2000, "calm " * 300_000, "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = docs.where("doc_id % 2 = 0").select("doc_id", (F.col("doc_id") % 5 != 0).cast("int").alias("good"))
+    judged = quality.judge_documents(docs, labels).select("doc_id", "quality").collect()
+    unseen = [r for r in judged if r.doc_id is not None and r.doc_id % 2]
+    assert len(judged) == 1502 and all(0 <= r.quality <= 1 for r in judged)
+    assert sum((r.quality >= 0.5) == (r.doc_id % 5 != 0) for r in unseen) >= 0.97 * len(unseen)
+
+
 def test_nearest_vectors(spark):
     import numpy as np
 
