@@ -100,8 +100,9 @@ def judge_documents(
     drawn = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < share * 1_000_000
     few = F.broadcast(known.where(drawn).withColumn("label_weight", 1 / share / mean))  # about sample rows at most
 
-    views = with_views(docs, text_column, page_columns).select(F.col("row")[id_column].alias(id_column), "word_view", "page_view")
+    views = with_views(docs, text_column, page_columns).withColumn(id_column, F.col("row")[id_column])
     held_out = F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(5)) == 0
+    # Stored with the documents: finding the views in the texts costs far more than reading them back.
     stored = scratch_path(docs.sparkSession, f"views-{uuid.uuid4().hex[:12]}")
     views.join(few, id_column, "left").withColumn("held_out", held_out).drop(id_column).write.parquet(stored)
     rows = docs.sparkSession.read.parquet(stored)
@@ -138,7 +139,7 @@ def judge_documents(
     joint = _fitted(odds.transform(scored(held)), "odds", F.col("good"), F.col("label_weight"))
     joint_weights, base = joint.coefficients.tolist(), float(joint.intercept)
     sum_of_odds = F.col("word_odds") * joint_weights[0] + F.col("page_odds") * joint_weights[1] + base
-    judged = scored(with_views(docs, text_column, page_columns)).withColumn("quality", 1 / (1 + F.exp(-sum_of_odds)))
+    judged = scored(rows).withColumn("quality", 1 / (1 + F.exp(-sum_of_odds)))
     added = "word_score", "page_score", "quality"
     return judged.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in added), *added)
 
