@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from pitchlab.llm.tables import read_table
 from pitchlab.session import scratch_path
@@ -24,9 +27,12 @@ ROUNDS = 2
 LAYOUT = ("length", "line", "capitals", "signs", "digits", "variety")
 
 
-def _share(text: Column, pattern: str) -> Column:
-    """Share of the text's characters that the pattern matches."""
-    return 1 - F.length(F.regexp_replace(text, pattern, "")) / F.greatest(F.length(text), F.lit(1))
+@F.arrow_udf(ArrayType(IntegerType()))
+def _marks(texts: pa.Array) -> pa.Array:
+    """How many capitals, signs, digits and line ends each text has."""
+    counts = [pc.count_substring_regex(texts, p).cast(pa.int32()) for p in (r"\p{Lu}", r"[^\p{L}\p{N}\s]", r"\p{N}", r"\n")]
+    values = pa.concat_arrays(counts).to_numpy().reshape(len(counts), -1).T.ravel()
+    return pa.ListArray.from_arrays(pa.array(range(0, len(values) + 1, len(counts)), pa.int32()), pa.array(values))
 
 
 def with_views(docs: DataFrame, text_column: str = "text", page_columns: tuple[str, ...] = ("source", "lang")) -> DataFrame:
@@ -34,23 +40,22 @@ def with_views(docs: DataFrame, text_column: str = "text", page_columns: tuple[s
     page_data = F.array(*(F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in page_columns))
     text = F.coalesce(F.col(text_column), F.lit(""))
     docs = docs.select(F.struct("*").alias("row"), page_data.alias("page_data"), text.alias("plain_text"))
+    docs = docs.withColumn("marks", _marks("plain_text"))
     words = RegexTokenizer(inputCol="plain_text", outputCol="found_words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False)
-    hashed = HashingTF(inputCol="found_words", outputCol="word_view", numFeatures=WORD_FEATURES, binary=True)
+    hashed = HashingTF(inputCol="different_words", outputCol="word_view", numFeatures=WORD_FEATURES, binary=True)
     page = HashingTF(inputCol="page_data", outputCol="page_hashes", numFeatures=256, binary=True)
     view = VectorAssembler(inputCols=[*LAYOUT, "page_hashes"], outputCol="page_view", handleInvalid="keep")
-    found = hashed.transform(words.transform(docs))
-    count = F.greatest(F.size("found_words"), F.lit(1))
+    found = hashed.transform(words.transform(docs).withColumn("different_words", F.array_distinct("found_words")))
+    length, count = F.length("plain_text"), F.greatest(F.size("found_words"), F.lit(1))
     found = found.withColumns(
         {
-            "length": F.log1p(F.length("plain_text")),
-            "line": F.log1p(F.length("plain_text") / (1 + F.length("plain_text") - F.length(F.translate("plain_text", "\n", "")))),
-            "capitals": _share(F.col("plain_text"), r"\p{Lu}+"),
-            "signs": _share(F.col("plain_text"), r"[^\p{L}\p{N}\s]+"),
-            "digits": _share(F.col("plain_text"), r"\p{N}+"),
-            "variety": F.size(F.array_distinct("found_words")) / F.sqrt(count),
+            "length": F.log1p(length),
+            "line": F.log1p(length / (1 + F.col("marks")[3])),
+            **{name: F.col("marks")[k] / F.greatest(length, F.lit(1)) for k, name in enumerate(("capitals", "signs", "digits"))},
+            "variety": F.size("different_words") / F.sqrt(count),
         }
     )
-    return view.transform(page.transform(found)).drop("plain_text", "found_words", "page_data", "page_hashes", *LAYOUT)
+    return view.transform(page.transform(found)).drop("plain_text", "found_words", "different_words", "marks", "page_data", "page_hashes", *LAYOUT)
 
 
 def _fitted(rows: DataFrame, view: str, label: Column, weight: Column) -> LogisticRegressionModel:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import math
 import os
 import random
 import re
@@ -243,6 +244,17 @@ def test_pieces_are_those_of_the_library(docs):
     assert piece_codec.round_trip(docs.limit(0), path).count() == 0
 
 
+def test_page_view_describes_the_layout(docs):
+    rows = quality.with_views(docs).select("row.doc_id", "page_view").collect()
+    assert len(rows) == len(TEXTS)
+    for row in rows:
+        text = TEXTS[row.doc_id] or ""
+        signs, size = sum(not c.isalnum() and not c.isspace() for c in text), max(len(text), 1)
+        shares = sum(map(str.isupper, text)) / size, signs / size, sum(map(str.isdecimal, text)) / size
+        line = math.log1p(len(text) / (1 + text.count("\n")))
+        assert row.page_view.toArray()[:5] == pytest.approx([math.log1p(len(text)), line, *shares])
+
+
 def test_quality_learns_from_labels_and_keeps_unlabelled_tables(spark, nothing):
     # Made-up documents: good ones in sentences, bad ones full of signs.
     texts = [f"A calm line about the river number {k}." if k % 3 else f"BUY$$$ NOW!!! {k} ###" for k in range(240)]
