@@ -35,11 +35,13 @@ def _marks(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(range(0, len(values) + 1, len(counts)), pa.int32()), pa.array(values))
 
 
-def with_views(docs: DataFrame, text_column: str = "text", page_columns: tuple[str, ...] = ("source", "lang")) -> DataFrame:
-    """The feature vectors ``word_view`` and ``page_view``, and each document as ``row``."""
+def with_views(
+    docs: DataFrame, text_column: str = "text", page_columns: tuple[str, ...] = ("source", "lang"), kept: list[str] | None = None
+) -> DataFrame:
+    """The feature vectors ``word_view`` and ``page_view``, and each document's ``kept`` columns, or all, as ``row``."""
     page_data = F.array(*(F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in page_columns))
     text = F.coalesce(F.col(text_column), F.lit(""))
-    docs = docs.select(F.struct("*").alias("row"), page_data.alias("page_data"), text.alias("plain_text"))
+    docs = docs.select(F.struct(*(kept or ["*"])).alias("row"), page_data.alias("page_data"), text.alias("plain_text"))
     docs = docs.withColumn("marks", _marks("plain_text"))
     words = RegexTokenizer(inputCol="plain_text", outputCol="found_words", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False)
     hashed = HashingTF(inputCol="different_words", outputCol="word_view", numFeatures=WORD_FEATURES, binary=True)
@@ -82,6 +84,7 @@ def judge_documents(
     text_column: str = "text",
     page_columns: tuple[str, ...] = ("source", "lang"),
     sample: int = SAMPLE,
+    kept: list[str] | None = None,
 ) -> DataFrame:
     """Add the chances that a document is good: ``word_score``, ``page_score`` and, of both, ``quality``.
 
@@ -91,21 +94,23 @@ def judge_documents(
     data and layout; in each round, every unlabelled document of which one view is confident is
     a further example for the other. A held-out fifth of the labels calibrates both scores into
     one. Every document is scored on its whole text; nulls count as empty. Without labels of
-    both kinds, all scores are the share of good labels, or 1 if there are none.
+    both kinds, all scores are the share of good labels, or 1 if there are none. ``kept`` names the
+    columns of ``docs`` to return, all by default; without the text, far less is stored on the way.
     """
     known = labels.where("good is not null").groupBy(id_column).agg(F.min("good").cast("int").alias("good"))
     known = known.join(docs.select(id_column), id_column, "left_semi")
     counts = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
     if len(counts) < 2:
         only = F.lit(float(next(iter(counts), 1)))
-        return docs.withColumns({"word_score": only, "page_score": only, "quality": only})
+        return docs.select(kept or "*").withColumns({"word_score": only, "page_score": only, "quality": only})
     shares = {kind: min(1.0, sample / 2 / count) for kind, count in counts.items()}
     mean = sum(counts.values()) / sum(shares[kind] * count for kind, count in counts.items())
     share = F.when(F.col("good") == 1, shares[1]).otherwise(shares[0])
     drawn = F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < share * 1_000_000
     few = F.broadcast(known.where(drawn).withColumn("label_weight", 1 / share / mean))  # about sample rows at most
 
-    views = with_views(docs, text_column, page_columns).withColumn(id_column, F.col("row")[id_column])
+    stored_columns = kept and list(dict.fromkeys([id_column, *kept]))
+    views = with_views(docs, text_column, page_columns, stored_columns).withColumn(id_column, F.col("row")[id_column])
     held_out = F.pmod(F.xxhash64(id_column, F.lit(1)), F.lit(5)) == 0
     # Stored with the documents: finding the views in the texts costs far more than reading them back.
     stored = scratch_path(docs.sparkSession, f"views-{uuid.uuid4().hex[:12]}")
@@ -146,7 +151,7 @@ def judge_documents(
     sum_of_odds = F.col("word_odds") * joint_weights[0] + F.col("page_odds") * joint_weights[1] + base
     judged = scored(rows).withColumn("quality", 1 / (1 + F.exp(-sum_of_odds)))
     added = "word_score", "page_score", "quality"
-    return judged.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in added), *added)
+    return judged.select(*(F.col("row")[c].alias(c) for c in kept or docs.columns if c not in added), *added)
 
 
 def good_labels(labels: DataFrame) -> DataFrame:
@@ -157,5 +162,6 @@ def good_labels(labels: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of every document, and whether it is kept."""
-    judged = judge_documents(read_table(spark, data_dir, "documents"), good_labels(read_table(spark, data_dir, "labels")))
+    docs, labels = read_table(spark, data_dir, "documents"), good_labels(read_table(spark, data_dir, "labels"))
+    judged = judge_documents(docs, labels, kept=["doc_id"])
     return judged.select("doc_id", "word_score", "page_score", "quality", (F.col("quality") >= 0.5).alias("keep"))

@@ -270,7 +270,9 @@ def test_few_labels_in_a_large_table_are_all_used(spark):
     texts = [f"A calm line about the river number {k}." if k % 3 else f"BUY$$$ NOW!!! {k} ###" for k in range(4000)]
     rows = spark.createDataFrame([(k, t, "en", "s") for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
     labels = rows.where("doc_id % 100 = 0").select("doc_id", (F.col("doc_id") % 3 != 0).cast("int").alias("good"))
-    judged = quality.judge_documents(rows, labels, sample=100).collect()
+    judged = quality.judge_documents(rows, labels, sample=100, kept=["doc_id"])
+    assert judged.columns == ["doc_id", "word_score", "page_score", "quality"]
+    judged = judged.collect()
     assert len(judged) == 4000 and sum((r.quality >= 0.5) == (r.doc_id % 3 != 0) for r in judged) >= 3900
 
 
