@@ -81,6 +81,32 @@ def test_repeated_passages_go_from_later_documents_only(docs, nothing):
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_repeated_passages_do_not_depend_on_the_order_of_rows(spark):
+    import numpy as np
+    import pyarrow as pa
+
+    def in_any_order(batches):
+        rows = pa.Table.from_batches(batches)
+        yield from rows.take(np.random.default_rng().permutation(rows.num_rows)).combine_chunks().to_batches()
+
+    # Made-up texts of many lengths, each with the passage; every read delivers them in another order.
+    texts = [f"{k} " * k + PASSAGE + f"end {k}" for k in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = repeated_passages.remove_repeated_passages(rows.mapInArrow(in_any_order, rows.schema)).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+    seen = set()
+    for row in sorted(found, key=lambda r: r.doc_id):
+        data = texts[row.doc_id].encode()
+        windows = [data[s : s + 50] for s in range(len(data) - 49)]
+        gone = {i for s, w in enumerate(windows) if w in seen for i in range(s, s + 50)}
+        seen.update(windows)
+        assert bytes(row.kept) == bytes(b for i, b in enumerate(data) if i not in gone)
+
+
 def test_near_copies_share_a_class(docs, nothing):
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     same = {1: 0, 2: 0, 11: 0, 4: 3, 6: 5}
