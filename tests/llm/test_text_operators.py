@@ -153,6 +153,21 @@ def test_language_model_counts_words_as_stated(docs, nothing):
     assert language_model.score_texts(nothing, F.lit(True), "lang").count() == 0
 
 
+def test_language_model_fits_its_weights_to_every_word(spark, monkeypatch):
+    # Made-up texts of 50,000 words in all; every byte of them, and the end of each text, has eight bits to predict.
+    texts = [" ".join(f"w{(k * 7 + j) % 501}" for j in range(500)) for k in range(100)]
+    rows = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    seen, build = [], language_model.MixingModel.of
+
+    def noted(counts, weights, sums):
+        seen.append(sums[: len(sums) // 2].sum())
+        return build(counts, weights, sums)
+
+    monkeypatch.setattr(language_model.MixingModel, "of", noted)
+    assert language_model.score_texts(rows, F.lit(True), "lang").count() == len(texts)
+    assert seen == [8 * sum(len(t) + 1 for t in texts)]
+
+
 def test_fingerprints_read_back_the_differing_paragraphs(docs):
     parts = fingerprints.with_next_text(docs.withColumn("text", F.coalesce("text", F.lit("")))).select(
         "doc_id", *(fingerprints.paragraphs(F.col(c)).alias(c) for c in ("text", "next_text"))
