@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pitchlab.operators import store
-from pitchlab.operators.dedup import upsert_latest
+from pitchlab.operators.dedup import latest_by_key, upsert_latest
 from pitchlab.schema import PITCH_LOG_SCHEMA
 
 
@@ -109,3 +111,22 @@ def test_a_write_that_was_cut_off_is_repeated(spark, tmp_path, monkeypatch):
     store.upsert(spark, path, _rows(spark, [(4, "20250303-A-1", 1, "Out")]))
     want = [(1, "20250301-A-1", 2, "Single"), (2, "20250301-A-1", 1, "Out"), (3, "20250302-A-1", 1, "Out"), (4, "20250303-A-1", 1, "Out")]
     assert _state(spark, path) == want
+
+
+def test_latest_versions_are_found_without_a_sort_before_the_shuffle(spark, capsys):
+    rows = spark.createDataFrame([(k % 5, k, f"v{k}") for k in range(20)], "PitchUID long, ExportTime long, name string")
+    latest = latest_by_key(rows)
+    assert sorted(tuple(r) for r in latest.collect()) == [(k, 15 + k, f"v{15 + k}") for k in range(5)]
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan and "WindowGroupLimit" not in plan
+
+
+def test_rows_that_may_spread_are_written_where_they_are(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(0, 30, 1, 3).withColumn("year", F.lit(2024))
+    store.replace_partitions(spark, path, rows, [], "year", spread=True)
+    assert len(list((tmp_path / "table" / "year=2024").glob("*.parquet"))) == 3
+    store.replace_groups(spark, path, rows.where("id < 5"), rows.select("id").where("id < 10"), [2024], "year", spread=True)
+    found = store.read_partitioned(spark, path, column="year")
+    assert sorted(r.id for r in found.collect()) == [*range(5), *range(10, 30)]
