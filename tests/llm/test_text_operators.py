@@ -8,10 +8,12 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pitchlab.llm import (
+    context_mixing,
     fingerprints,
     language_model,
     near_duplicates,
@@ -168,6 +170,19 @@ def test_language_model_fits_its_weights_to_every_word(spark, monkeypatch):
     assert seen == [8 * sum(len(t) + 1 for t in texts)]
 
 
+def test_language_model_works_out_shared_word_beginnings_once():
+    words, times = [b"stand", b"stands", b"still", b"s", b"stand!"], np.array([3, 1, 4, 1, 5])
+
+    def parts(some):
+        return np.frombuffer(b"".join(some), np.uint8), np.array([len(w) for w in some])
+
+    begun = context_mixing.Beginnings.of(*parts(words))
+    different = {(w + b" ")[: k + 1] for w in words for k in range(len(w) + 1)}
+    assert len(begun.last) == len(different) < len(begun.step) and begun.seen(times).max() == times.sum()
+    alone = sum(context_mixing.count_bits(*parts([w]), times[k : k + 1], 1) for k, w in enumerate(words))
+    assert (context_mixing.count_bits(*parts(words), times, 1) == alone).all()
+
+
 def test_fingerprints_read_back_the_differing_paragraphs(docs):
     parts = fingerprints.with_next_text(docs.withColumn("text", F.coalesce("text", F.lit("")))).select(
         "doc_id", *(fingerprints.paragraphs(F.col(c)).alias(c) for c in ("text", "next_text"))
