@@ -7,8 +7,10 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +146,17 @@ def test_no_near_copy_is_lost_in_a_family_of_similar_texts(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(rows).collect()} == dict(enumerate(root))
 
 
+def test_near_duplicates_hold_little_of_a_large_batch_at_once():
+    texts = [" ".join(f"w{(k * 31 + j * j) % 9973}" for j in range(400)) for k in range(1500)]  # made up, 3 MB
+    batch = pa.record_batch({"id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    for step in (near_duplicates._banded, near_duplicates._shingled):
+        tracemalloc.start()
+        assert sum(found.num_rows for found in step(iter([batch]))) == len(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 50_000_000
+
+
 def test_language_model_counts_words_as_stated(docs, nothing):
     scored = language_model.score_texts(docs, F.col("doc_id") % 2 == 0, "lang")
     split = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in TEXTS]
