@@ -111,3 +111,24 @@ def test_later_refreshes_load_what_is_new_and_each_export_once(spark, tmp_path):
         refresh.daily_refresh(spark, data, root=root)
         pitches_now = {r.PitchUID: r.Outs for r in store.read_store(spark, os.path.join(root, "current_pitches")).collect()}
         assert pitches_now == {1: 0, 77: 0, 900: 2, 901: None}
+
+
+def test_only_changes_of_several_loads_are_searched_for_the_latest_versions(spark, tmp_path, monkeypatch):
+    import pytest
+
+    from tests.rows import pitch_rows
+
+    searched, latest = [], refresh.latest_by_key
+    monkeypatch.setattr(refresh, "latest_by_key", lambda rows, *names: searched.append(names) or latest(rows, *names))
+    data = str(tmp_path / "data")
+    _made_up_folder(spark, data, ["3/1/2025", "2/30/2025"])
+    refresh.daily_refresh(spark, data, root=str(tmp_path / "one"))
+    assert not searched
+    root = str(tmp_path / "two")
+    with pytest.raises(ValueError):  # leaves its changes open
+        refresh.daily_refresh(spark, data, root=root, strict=True)
+    correction = [dict(PitchUID=900, Outs=2, ExportTime=dt.datetime(2100, 1, 1), GameID="20250301-X-1")]
+    pitch_rows(spark, correction).write.mode("append").parquet(os.path.join(data, "pitch_log.parquet"))
+    refresh.daily_refresh(spark, data, root=root)
+    enriched = store.read_partitioned(spark, os.path.join(root, "enriched_pitches"), column="year")
+    assert len(searched) == 1 and [r.Outs for r in enriched.where("PitchUID = 900").collect()] == [2]
